@@ -34,13 +34,14 @@ def fill_total_from_monthly(df: DataFrame, total: str = "TotalCharges",
 
 
 def fill_nulls_by_type(df: DataFrame, keep=(ID_COLUMN, TARGET_COLUMN),
-                       text_fill: str = "Unknown") -> DataFrame:
+                       text_fill: str = "Unknown", only=None) -> DataFrame:
     """Numbers: null (and NaN) become 0.  Text: null becomes ``text_fill``.
-    Columns in ``keep`` are left as they are."""
+    Columns in ``keep`` are left as they are; ``only`` limits the fill to
+    the named columns."""
     exprs = {}
     for field in df.schema.fields:
         name, kind = field.name, field.dataType
-        if name in keep:
+        if name in keep or (only is not None and name not in only):
             continue
         col = F.col(name)
         if isinstance(kind, (T.DoubleType, T.FloatType)):
@@ -72,9 +73,13 @@ def duplicate_audit(before: DataFrame) -> DataFrame:
     )
 
 
-def trim_text_columns(df: DataFrame) -> DataFrame:
-    """Every string column loses leading and trailing spaces (U+0020 only)."""
-    exprs = {f.name: trim_spaces(f.name) for f in df.schema.fields if isinstance(f.dataType, T.StringType)}
+def trim_text_columns(df: DataFrame, only=None) -> DataFrame:
+    """Every string column (or those in ``only``) loses leading and trailing
+    spaces (U+0020 only)."""
+    exprs = {
+        f.name: trim_spaces(f.name) for f in df.schema.fields
+        if isinstance(f.dataType, T.StringType) and (only is None or f.name in only)
+    }
     return _replace(df, exprs)
 
 

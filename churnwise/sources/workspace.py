@@ -44,11 +44,24 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return folder
 
 
+def _fingerprint(spark: SparkSession, folder: str) -> str:
+    """The folder path plus name, size and modification time of its entries,
+    so outputs of changed inputs never mix with earlier ones."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder.rstrip("/"))
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    parts = [folder.rstrip("/")]
+    if fs.exists(path):
+        for st in sorted(fs.listStatus(path), key=lambda s: s.getPath().getName()):
+            parts.append(f"{st.getPath().getName()}:{st.getLen()}:{st.getModificationTime()}")
+    return "|".join(parts)
+
+
 class Workspace:
     """Output folders of the jobs run over one tables folder."""
 
     def __init__(self, spark: SparkSession, tables_folder: str):
-        tag = hashlib.sha1(tables_folder.rstrip("/").encode()).hexdigest()[:12]
+        tag = hashlib.sha1(_fingerprint(spark, tables_folder).encode()).hexdigest()[:12]
         self.root = f"{shared_root(spark)}/churnwise/{tag}"
         self.tables_folder = tables_folder
 
