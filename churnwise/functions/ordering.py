@@ -12,8 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _DEC = "decimal(38,0)"
-_SHIFT = F.expr(f"CAST(9223372036854775808 AS {_DEC})")      # 2^63: makes any bigint non-negative
-_SCALE = F.expr(f"CAST(100000000000000000000 AS {_DEC})")    # 10^20 > 2^64
+_SHIFT = "9223372036854775808"     # 2^63: makes any bigint non-negative
+_SCALE = "100000000000000000000"   # 10^20 > 2^64
 
 
 def _col(c) -> Column:
@@ -23,4 +23,6 @@ def _col(c) -> Column:
 def latest_key(ts, tie) -> Column:
     """Monotone in (ts, tie): micros * 10^20 + (tie + 2^63)."""
     micros = F.unix_micros(_col(ts)).cast(_DEC)
-    return micros * _SCALE + (_col(tie).cast(_DEC) + _SHIFT)
+    scale = F.expr(f"CAST({_SCALE} AS {_DEC})")
+    shift = F.expr(f"CAST({_SHIFT} AS {_DEC})")
+    return micros * scale + (_col(tie).cast(_DEC) + shift)

@@ -47,18 +47,16 @@ WITH coerced AS (
 ), distinct_rows AS (
   SELECT DISTINCT * FROM filled
 )
-SELECT regexp_replace(regexp_replace(customerID, '^ +', ''), ' +$', '') AS customerID,
-       {trimmed},
-       SeniorCitizen, tenure, MonthlyCharges, TotalCharges,
-       regexp_replace(regexp_replace(Churn, '^ +', ''), ' +$', '') AS Churn
+SELECT {trimmed_all}
 FROM distinct_rows
 """
 
 _TEXT = ("gender", "Partner", "Dependents", "PhoneService", "MultipleLines", "InternetService",
          "OnlineSecurity", "OnlineBackup", "DeviceProtection", "TechSupport", "StreamingTV",
          "StreamingMovies", "Contract", "PaperlessBilling", "PaymentMethod")
-CLEANED_EXPORT_SQL = CLEANED_EXPORT_SQL.replace("{trimmed}", ",\n       ".join(
-    f"regexp_replace(regexp_replace({c}, '^ +', ''), ' +$', '') AS {c}" for c in _TEXT))
+CLEANED_EXPORT_SQL = CLEANED_EXPORT_SQL.replace("{trimmed_all}", ",\n       ".join(
+    f"regexp_replace(regexp_replace({c}, '^ +', ''), ' +$', '') AS {c}" if c in _TEXT + ("customerID", "Churn")
+    else c for c in EXPORT_COLUMNS))
 
 # DuckDB statement of the total-charges coercion.
 TOTAL_CHARGES_AS_NUMBER_SQL = """

@@ -151,14 +151,6 @@ SELECT model_name, CASE WHEN score >= 0.7 THEN 'high' WHEN score >= 0.4 THEN 'me
 FROM pairs GROUP BY ALL
 """
 
-ACCURACY_MONITOR_SQL = PAIRS_SQL + """
-SELECT model_name, CAST(scored_at AT TIME ZONE 'UTC' AS DATE) AS score_date, count(*) AS n_predictions,
-       avg(CASE WHEN predicted = label THEN 1.0 ELSE 0.0 END) AS accuracy,
-       avg(CASE WHEN predicted = label THEN 1.0 ELSE 0.0 END) < 0.80 AS alert
-FROM pairs GROUP BY ALL
-"""
-
-
 def pairs(spark: SparkSession, tables: str) -> DataFrame:
     return scored_pairs(read_prediction_log(spark, tables), read_outcomes(spark, tables))
 

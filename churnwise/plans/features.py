@@ -12,6 +12,7 @@ from churnwise.config import EXPORT_COLUMNS, ID_COLUMN, TARGET_COLUMN, SplitSett
 from churnwise.operators import encoding as E
 from churnwise.operators.features import DERIVED_COLUMNS
 from churnwise.operators.preparation import CustomerPreparer
+from churnwise.plans.cleaning import CLEANED_EXPORT_SQL as _CLEANED_SQL
 from churnwise.plans.cleaning import cleaned_export, stored_cleaned
 from churnwise.sources import sinks
 from churnwise.sources.workspace import Workspace
@@ -219,3 +220,11 @@ def feature_table_roundtrip(spark: SparkSession, tables: str) -> DataFrame:
     build_feature_tables(spark, tables)
     back = sinks.read_feature_table(spark, Workspace(spark, tables).features, FEATURE_COLUMNS)
     return back.select(*[vector_to_array(c).alias(c) if c == "features" else c for c in FEATURE_COLUMNS])
+
+
+# DuckDB statements over the raw export (cleaning included).
+DERIVED_FEATURES_ON_EXPORT_SQL = "WITH cleaned AS (" + _CLEANED_SQL + ")" + DERIVED_FEATURES_SQL
+LEVEL_INDEX_ON_EXPORT_SQL = (
+    "WITH cleaned AS (" + _CLEANED_SQL + "), derived AS (" + DERIVED_FEATURES_SQL + ")"
+    + LEVEL_INDEX_SQL.replace("WITH long AS", ", long AS", 1)
+)

@@ -194,3 +194,21 @@ def train_gbt(spark: SparkSession, tables: str, settings: ModelSettings = ModelS
         [("gbt_classifier", int(fit.model.getNumTrees), q["accuracy"], q["auc"])],
         "model_name string, rounds int, holdout_accuracy double, holdout_auc double",
     )
+
+
+# ---- weights ------------------------------------------------------------------------
+
+def _labelled(spark: SparkSession, tables: str) -> DataFrame:
+    from churnwise.operators.encoding import encode_label
+    from churnwise.plans.cleaning import cleaned_export
+    return encode_label(cleaned_export(spark, tables)).filter(F.col("label").isNotNull())
+
+
+def class_weights(spark: SparkSession, tables: str) -> DataFrame:
+    """Balanced class weights over the labelled cleaned rows."""
+    return TR.class_weights(_labelled(spark, tables))
+
+
+def row_weights(spark: SparkSession, tables: str) -> DataFrame:
+    labelled = _labelled(spark, tables)
+    return TR.add_row_weights(labelled, TR.positive_weight(labelled)).select("customerID", "label", TR.WEIGHT)

@@ -39,6 +39,9 @@ def _norm(v):
         return ("v", v)
     if isinstance(v, int):
         return ("f", float(v)) if abs(v) < 2**53 else ("v", v)
+    if isinstance(v, __import__("datetime").datetime) and v.tzinfo is not None:
+        v = v.astimezone(__import__("datetime").timezone.utc).replace(tzinfo=None)
+        return ("v", v)
     if hasattr(v, "asDict"):
         return _norm(v.asDict())
     return ("v", v)
