@@ -21,7 +21,9 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def current_version(spark: SparkSession, folder: str) -> int | None:
+def current_version(spark: SparkSession, folder: str, below: int | None = None) -> int | None:
+    """Highest complete version of the state at ``folder`` (below ``below``
+    when given)."""
     root, fs = _fs(spark, f"{folder}/state")
     if not fs.exists(root):
         return None
@@ -29,7 +31,9 @@ def current_version(spark: SparkSession, folder: str) -> int | None:
     for st in fs.listStatus(root):
         name = st.getPath().getName()
         if name.startswith("v=") and exists(spark, st.getPath().toString()):
-            versions.append(int(name[2:]))
+            v = int(name[2:])
+            if below is None or v < below:
+                versions.append(v)
     return max(versions) if versions else None
 
 
