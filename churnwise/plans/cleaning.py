@@ -150,11 +150,12 @@ def validation_report(spark: SparkSession, tables: str) -> DataFrame:
 
 # ---- stored cleaned table --------------------------------------------------------
 
-def write_cleaned_table(spark: SparkSession, tables: str) -> DataFrame:
-    """Write the cleaned rows to the workspace folder from many writers,
-    replacing what was there, and return the table read back."""
-    ws = Workspace(spark, tables)
-    return sinks.write_and_read(spark, cleaned_export(spark, tables), ws.cleaned)
+def write_cleaned_table(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
+    """Write the cleaned rows to ``folder`` (by default the workspace's
+    ``cleaned_table``) from many writers, replacing what was there, and
+    return the table read back."""
+    target = folder or Workspace(spark, tables).path("cleaned_table")
+    return sinks.write_and_read(spark, cleaned_export(spark, tables), target)
 
 
 def clean_customer_export(spark: SparkSession, tables: str) -> DataFrame:

@@ -23,6 +23,7 @@ def write_and_read(spark: SparkSession, df: DataFrame, path: str, partition_by=N
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    spark.catalog.refreshByPath(path)
     out = spark.read.parquet(path)
     if partition_by:
         out = out.select(*df.columns)
@@ -41,10 +42,14 @@ def write_feature_table(df: DataFrame, path: str, vector_cols=("features",),
         vector_to_array(c, "float64").alias(c) if c in vector_cols else c for c in df.columns
     ])
     out.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    out.sparkSession.catalog.refreshByPath(path)
 
 
 def read_feature_table(spark: SparkSession, path: str, columns, vector_cols=("features",),
                        as_vectors: bool = True) -> DataFrame:
+    """Read a feature table (cached file listings of the path are dropped
+    first, so a table replaced in this session is read afresh)."""
+    spark.catalog.refreshByPath(path)
     df = spark.read.parquet(path).select(*columns)
     if not as_vectors:
         return df

@@ -45,15 +45,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def _fingerprint(spark: SparkSession, folder: str) -> str:
-    """The folder path plus name, size and modification time of its entries,
-    so outputs of changed inputs never mix with earlier ones."""
+    """The folder path plus size and modification time of the customer
+    export, so models and feature tables of a changed export never mix with
+    earlier ones.  Other tables may grow (streams append to them) without
+    moving the workspace."""
     jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder.rstrip("/"))
+    path = jvm.org.apache.hadoop.fs.Path(folder.rstrip("/") + "/telco_churn.parquet")
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     parts = [folder.rstrip("/")]
     if fs.exists(path):
-        for st in sorted(fs.listStatus(path), key=lambda s: s.getPath().getName()):
-            parts.append(f"{st.getPath().getName()}:{st.getLen()}:{st.getModificationTime()}")
+        st = fs.getFileStatus(path)
+        parts.append(f"{st.getLen()}:{st.getModificationTime()}")
     return "|".join(parts)
 
 
