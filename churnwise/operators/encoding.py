@@ -70,23 +70,37 @@ def level_frequencies(df: DataFrame, categorical) -> DataFrame:
 
 
 class CategoryIndexer:
-    """One fitted StringIndexerModel per categorical column (level lists
-    differ in length), with null and unseen values at index k (``keep``)."""
+    """One multi-column StringIndexerModel holding our level order, with
+    null and unseen values at index k (``keep``).
+
+    The label arrays differ in length, so they are handed to the JVM as a
+    jagged String[][] (PySpark's list-of-lists constructor pads them)."""
 
     def __init__(self, categorical, labels):
         self.categorical = list(categorical)
         self.labelsArray = [list(labels[c]) for c in self.categorical]
-        self.stages = [
-            StringIndexerModel.from_labels(
-                labels[c], inputCol=c, outputCol=c + INDEX_SUFFIX, handleInvalid="keep"
-            )
-            for c in self.categorical
-        ]
+        self.model = _multi_column_indexer(self.labelsArray, self.categorical)
+        self.stages = [self.model]
 
     def transform(self, df: DataFrame) -> DataFrame:
-        for stage in self.stages:
-            df = stage.transform(df)
-        return df
+        return self.model.transform(df)
+
+
+def _multi_column_indexer(label_arrays, categorical) -> StringIndexerModel:
+    from pyspark import SparkContext
+    sc = SparkContext._active_spark_context
+    gateway, jvm = sc._gateway, sc._jvm
+    jstring = jvm.java.lang.String
+    outer = gateway.new_array(jstring, len(label_arrays), 0)
+    for i, labels in enumerate(label_arrays):
+        inner = gateway.new_array(jstring, len(labels))
+        for j, label in enumerate(labels):
+            inner[j] = label
+        outer[i] = inner
+    java_model = jvm.org.apache.spark.ml.feature.StringIndexerModel(outer)
+    model = StringIndexerModel(java_model)
+    return model.setInputCols(list(categorical)).setOutputCols(
+        [c + INDEX_SUFFIX for c in categorical]).setHandleInvalid("keep")
 
 
 def fit_indexer(levels: DataFrame, categorical) -> CategoryIndexer:
