@@ -1,0 +1,148 @@
+"""A seeded synthetic customer export built from a key table.
+
+Every draw is a pure function of (seed, key, column): the first 8 hex digits
+of MD5('<seed>:<key>:<column>') as an integer h, and u = (h + 0.5) / 2^32.
+Rows therefore do not depend on partitioning, and the job is one projection
+over the keys.  The label is drawn first; tenure, contract and payment method
+depend on it; charges follow the services taken.  Money is computed in whole
+cents.
+"""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from churnwise.config import EXPORT_COLUMNS
+
+SEED = 42
+CHURN_RATE = 0.27
+
+# Category levels and probabilities of the generated columns, in level order.
+LEVELS = {
+    "gender": (("Male", 0.50), ("Female", 0.50)),
+    "SeniorCitizen": ((0, 0.84), (1, 0.16)),
+    "Partner": (("Yes", 0.48), ("No", 0.52)),
+    "Dependents": (("Yes", 0.30), ("No", 0.70)),
+    "PhoneService": (("Yes", 0.90), ("No", 0.10)),
+    "MultipleLines": (("Yes", 0.42), ("No", 0.48), ("No phone service", 0.10)),
+    "InternetService": (("DSL", 0.34), ("Fiber optic", 0.44), ("No", 0.22)),
+    "PaperlessBilling": (("Yes", 0.59), ("No", 0.41)),
+}
+# Share of internet customers taking each add-on.
+ADD_ONS = {
+    "OnlineSecurity": 0.28, "OnlineBackup": 0.34, "DeviceProtection": 0.34,
+    "TechSupport": 0.29, "StreamingTV": 0.38, "StreamingMovies": 0.39,
+}
+# Label-dependent levels: (leaver probabilities, stayer probabilities).
+CONTRACT = (("Month-to-month", 0.75, 0.40), ("One year", 0.15, 0.30), ("Two year", 0.10, 0.30))
+PAYMENT = (
+    ("Electronic check", 0.45, 0.25), ("Mailed check", 0.20, 0.25),
+    ("Bank transfer (automatic)", 0.20, 0.25), ("Credit card (automatic)", 0.15, 0.25),
+)
+TENURE_SCALE = {"leaver": 10.0, "stayer": 35.0}
+MAX_TENURE = 72
+# Monthly price in cents: base, phone, multiple lines, DSL, fibre, each
+# security/backup/protection/support add-on, each streaming add-on.
+PRICE_CENTS = {"base": 2000, "phone": 1000, "lines": 1000, "dsl": 2000, "fiber": 4000,
+               "support": 500, "streaming": 800}
+NOISE_CENTS = (-500, 1500)      # uniform noise added to the price
+MONTHLY_BOUNDS = (1825, 11875)  # clamp, in cents
+TOTAL_FACTOR_PERMILLE = (950, 1050)
+
+
+def draw(key: Column, tag: str, seed: int = SEED) -> Column:
+    """Uniform draw in (0, 1) from MD5 of 'seed:key:tag'."""
+    text = F.concat(F.lit(f"{seed}:"), key.cast("string"), F.lit(f":{tag}"))
+    h = F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("bigint")
+    return (h.cast("double") + F.lit(0.5)) / F.lit(4294967296.0)
+
+
+def cumulative(levels):
+    """[(level, cumulative probability)], rounded so every engine compares
+    against the same constants."""
+    out, acc = [], 0.0
+    for level, p in levels:
+        acc += p
+        out.append((level, round(acc, 10)))
+    return out
+
+
+def pick(u: Column, levels) -> Column:
+    """The first level whose cumulative probability exceeds the draw."""
+    cum = cumulative(levels)
+    expr = None
+    for level, c in cum[:-1]:
+        expr = F.when(u < c, F.lit(level)) if expr is None else expr.when(u < c, F.lit(level))
+    return expr.otherwise(F.lit(cum[-1][0]))
+
+
+def synthetic_customers(keys: DataFrame, key_col: str = "customerID", seed: int = SEED,
+                        churn_rate: float = CHURN_RATE) -> DataFrame:
+    """One generated export row per key, 21 columns in export order;
+    TotalCharges is text with two decimals, like the real export."""
+    k = F.col(key_col)
+
+    def u(tag):
+        return draw(k, tag, seed)
+
+    leaves = u("label") < churn_rate
+    scale = F.when(leaves, F.lit(TENURE_SCALE["leaver"])).otherwise(F.lit(TENURE_SCALE["stayer"]))
+    tenure = F.least(F.lit(MAX_TENURE), F.floor(-F.log(u("tenure")) * scale)).cast("int")
+    phone = pick(u("PhoneService"), LEVELS["PhoneService"])
+    lines = F.when(phone == "Yes", pick(u("MultipleLines"), LEVELS["MultipleLines"])).otherwise("No phone service")
+    internet = pick(u("InternetService"), LEVELS["InternetService"])
+    addons = {
+        c: F.when(internet == "No", F.lit("No internet service"))
+        .when(u(c) < p, F.lit("Yes")).otherwise(F.lit("No"))
+        for c, p in ADD_ONS.items()
+    }
+
+    def by_label(levels, tag):
+        return F.when(leaves, pick(u(tag), [(lv, pl) for lv, pl, _ in levels])).otherwise(
+            pick(u(tag), [(lv, ps) for lv, _, ps in levels]))
+
+    def yes(c):
+        return F.when(c == "Yes", F.lit(1)).otherwise(F.lit(0))
+
+    price = (
+        F.lit(PRICE_CENTS["base"]) + yes(phone) * PRICE_CENTS["phone"] + yes(lines) * PRICE_CENTS["lines"]
+        + F.when(internet == "DSL", F.lit(PRICE_CENTS["dsl"]))
+        .when(internet == "Fiber optic", F.lit(PRICE_CENTS["fiber"])).otherwise(F.lit(0))
+        + reduce(lambda a, b: a + b, [yes(addons[c]) * PRICE_CENTS["support"] for c in
+                                      ("OnlineSecurity", "OnlineBackup", "DeviceProtection", "TechSupport")])
+        + reduce(lambda a, b: a + b, [yes(addons[c]) * PRICE_CENTS["streaming"] for c in
+                                      ("StreamingTV", "StreamingMovies")])
+    )
+    lo, hi = NOISE_CENTS
+    noise = F.floor(u("MonthlyCharges") * F.lit(hi - lo)).cast("int") + F.lit(lo)
+    monthly_cents = F.least(F.greatest(price + noise, F.lit(MONTHLY_BOUNDS[0])), F.lit(MONTHLY_BOUNDS[1]))
+    flo, fhi = TOTAL_FACTOR_PERMILLE
+    factor = F.floor(u("TotalCharges") * F.lit(fhi - flo)).cast("bigint") + F.lit(flo)
+    total_cents = F.when(tenure == 0, monthly_cents.cast("bigint")).otherwise(
+        F.floor(monthly_cents.cast("bigint") * tenure * factor / F.lit(1000)).cast("bigint"))
+    total_text = F.concat(
+        (total_cents / 100).cast("bigint").cast("string"), F.lit("."),
+        F.lpad((total_cents % 100).cast("string"), 2, "0"))
+    cols = {
+        "customerID": k.cast("string"),
+        "gender": pick(u("gender"), LEVELS["gender"]),
+        "SeniorCitizen": pick(u("SeniorCitizen"), LEVELS["SeniorCitizen"]).cast("int"),
+        "Partner": pick(u("Partner"), LEVELS["Partner"]),
+        "Dependents": pick(u("Dependents"), LEVELS["Dependents"]),
+        "tenure": tenure,
+        "PhoneService": phone,
+        "MultipleLines": lines,
+        "InternetService": internet,
+        **addons,
+        "Contract": by_label(CONTRACT, "Contract"),
+        "PaperlessBilling": pick(u("PaperlessBilling"), LEVELS["PaperlessBilling"]),
+        "PaymentMethod": by_label(PAYMENT, "PaymentMethod"),
+        "MonthlyCharges": monthly_cents.cast("double") / F.lit(100.0),
+        "TotalCharges": total_text,
+        "Churn": F.when(leaves, F.lit("Yes")).otherwise(F.lit("No")),
+    }
+    return keys.select(*[cols[c].alias(c) for c in EXPORT_COLUMNS])
+

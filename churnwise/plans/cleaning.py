@@ -7,11 +7,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from churnwise.config import EXPORT_COLUMNS, ID_COLUMN, TARGET_COLUMN
 from churnwise.operators import cleaning as C
 from churnwise.operators import profiling as P
 from churnwise.sources import sinks
+from churnwise.sources.schemas import CUSTOMER_EXPORT
 from churnwise.sources.tables import read_customer_export
 from churnwise.sources.workspace import Workspace
 
@@ -184,6 +186,29 @@ def clean_customer_export(spark: SparkSession, tables: str) -> DataFrame:
     return stored
 
 
+CLEANED_SCHEMA = T.StructType([
+    T.StructField(f.name, T.DoubleType() if f.name == "TotalCharges" else f.dataType, True)
+    for f in CUSTOMER_EXPORT.fields
+])
+
+
+def csv_sink(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
+    """Store the cleaned table as CSV with a header (parallel writers,
+    replacing the folder) and return it read back with its schema."""
+    target = folder or Workspace(spark, tables).path("cleaned_csv")
+    sinks.write_csv(cleaned_export(spark, tables), target)
+    return sinks.read_csv(spark, target, CLEANED_SCHEMA)
+
+
+def csv_scan(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
+    """Read the stored cleaned CSV with its declared schema (stored first
+    when absent); values that do not fit their columns are errors."""
+    target = folder or Workspace(spark, tables).path("cleaned_csv")
+    if not sinks.exists(spark, target):
+        return csv_sink(spark, tables, target)
+    return sinks.read_csv(spark, target, CLEANED_SCHEMA)
+
+
 def stored_cleaned(spark: SparkSession, tables: str) -> DataFrame:
     """The stored cleaned table, built first when it is not there yet."""
     ws = Workspace(spark, tables)

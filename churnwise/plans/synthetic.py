@@ -1,0 +1,90 @@
+"""The seeded synthetic customer export, generated for the customer ids of
+the real export (one row per distinct id), so its size follows the data."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from churnwise.operators import synthetic as S
+from churnwise.sources.tables import read_customer_export
+
+
+def _duck_u(tag: str) -> str:
+    return (f"((('0x' || substr(md5('{S.SEED}:' || customerID || ':{tag}'), 1, 8))::BIGINT + 0.5) "
+            f"/ 4294967296.0)")
+
+
+def _duck_pick(tag: str, levels, quote=True) -> str:
+    cum = S.cumulative(levels)
+    parts = " ".join(
+        f"WHEN {_duck_u(tag)} < {c!r} THEN {repr(str(lv)) if quote else lv}" for lv, c in cum[:-1])
+    last = repr(str(cum[-1][0])) if quote else cum[-1][0]
+    return f"CASE {parts} ELSE {last} END"
+
+
+def _duck_by_label(levels, tag):
+    lv = [(a, b) for a, b, _ in levels]
+    st = [(a, c) for a, _, c in levels]
+    return f"CASE WHEN leaves THEN {_duck_pick(tag, lv)} ELSE {_duck_pick(tag, st)} END"
+
+
+def _oracle() -> str:
+    addons = ",\n  ".join(
+        f"CASE WHEN InternetService = 'No' THEN 'No internet service' WHEN {_duck_u(c)} < {p!r} "
+        f"THEN 'Yes' ELSE 'No' END AS {c}" for c, p in S.ADD_ONS.items())
+    pc = S.PRICE_CENTS
+    return f"""
+WITH k AS (SELECT DISTINCT customerID FROM telco_churn),
+a AS (
+  SELECT customerID, {_duck_u('label')} < {S.CHURN_RATE!r} AS leaves,
+         {_duck_pick('gender', S.LEVELS['gender'])} AS gender,
+         ({_duck_pick('SeniorCitizen', S.LEVELS['SeniorCitizen'], quote=False)})::INT AS SeniorCitizen,
+         {_duck_pick('Partner', S.LEVELS['Partner'])} AS Partner,
+         {_duck_pick('Dependents', S.LEVELS['Dependents'])} AS Dependents,
+         {_duck_pick('PhoneService', S.LEVELS['PhoneService'])} AS PhoneService,
+         {_duck_pick('MultipleLines', S.LEVELS['MultipleLines'])} AS ml_draw,
+         {_duck_pick('InternetService', S.LEVELS['InternetService'])} AS InternetService,
+         {_duck_pick('PaperlessBilling', S.LEVELS['PaperlessBilling'])} AS PaperlessBilling,
+         {_duck_u('tenure')} AS u_tenure, {_duck_u('MonthlyCharges')} AS u_m, {_duck_u('TotalCharges')} AS u_t
+  FROM k
+), b AS (
+  SELECT *, least({S.MAX_TENURE}, floor(-ln(u_tenure) * CASE WHEN leaves THEN {S.TENURE_SCALE['leaver']!r}
+                                                          ELSE {S.TENURE_SCALE['stayer']!r} END))::INT AS tenure,
+         CASE WHEN PhoneService = 'Yes' THEN ml_draw ELSE 'No phone service' END AS MultipleLines,
+  {addons},
+         {_duck_by_label(S.CONTRACT, 'Contract')} AS Contract,
+         {_duck_by_label(S.PAYMENT, 'PaymentMethod')} AS PaymentMethod
+  FROM a
+), c AS (
+  SELECT *, least(greatest({pc['base']} + (PhoneService = 'Yes')::INT * {pc['phone']}
+      + (MultipleLines = 'Yes')::INT * {pc['lines']}
+      + CASE InternetService WHEN 'DSL' THEN {pc['dsl']} WHEN 'Fiber optic' THEN {pc['fiber']} ELSE 0 END
+      + ((OnlineSecurity = 'Yes')::INT + (OnlineBackup = 'Yes')::INT + (DeviceProtection = 'Yes')::INT
+         + (TechSupport = 'Yes')::INT) * {pc['support']}
+      + ((StreamingTV = 'Yes')::INT + (StreamingMovies = 'Yes')::INT) * {pc['streaming']}
+      + floor(u_m * {S.NOISE_CENTS[1] - S.NOISE_CENTS[0]})::INT + ({S.NOISE_CENTS[0]}),
+      {S.MONTHLY_BOUNDS[0]}), {S.MONTHLY_BOUNDS[1]})::BIGINT AS mc,
+      floor(u_t * {S.TOTAL_FACTOR_PERMILLE[1] - S.TOTAL_FACTOR_PERMILLE[0]})::BIGINT
+        + {S.TOTAL_FACTOR_PERMILLE[0]} AS factor
+  FROM b
+), d AS (
+  SELECT *, CASE WHEN tenure = 0 THEN mc ELSE (mc * tenure * factor) // 1000 END AS tc FROM c
+)
+SELECT customerID, gender, SeniorCitizen, Partner, Dependents, tenure, PhoneService, MultipleLines,
+       InternetService, OnlineSecurity, OnlineBackup, DeviceProtection, TechSupport, StreamingTV,
+       StreamingMovies, Contract, PaperlessBilling, PaymentMethod, mc / 100.0 AS MonthlyCharges,
+       (tc // 100)::VARCHAR || '.' || lpad((tc % 100)::VARCHAR, 2, '0') AS TotalCharges,
+       CASE WHEN leaves THEN 'Yes' ELSE 'No' END AS Churn
+FROM d
+"""
+
+
+# DuckDB statement of the generated export (built from the same constants).
+SYNTHETIC_CUSTOMERS_SQL = _oracle()
+
+
+def synthetic_customers(spark: SparkSession, tables: str) -> DataFrame:
+    """A seeded synthetic export with one row per distinct customer id of
+    the real export."""
+    keys = read_customer_export(spark, tables).select("customerID").distinct()
+    return S.synthetic_customers(keys)

@@ -54,3 +54,27 @@ def read_feature_table(spark: SparkSession, path: str, columns, vector_cols=("fe
     if not as_vectors:
         return df
     return df.select(*[array_to_vector(c).alias(c) if c in vector_cols else c for c in columns])
+
+
+# CSV options that keep text exactly: no whitespace trimming, quoted empty
+# strings stay empty strings, unquoted empty fields are nulls, values may span
+# lines.
+_CSV_TEXT = {
+    "header": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "multiLine": "true",
+    "escape": '"',
+}
+
+
+def write_csv(df: DataFrame, path: str) -> None:
+    """CSV with a header, one file per task, replacing the folder."""
+    df.write.mode("overwrite").options(**_CSV_TEXT).csv(path)
+
+
+def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
+    """CSV with a header and a declared schema; a value that does not fit its
+    column is an error, not a null."""
+    spark.catalog.refreshByPath(path)
+    return spark.read.options(**_CSV_TEXT).option("mode", "FAILFAST").schema(schema).csv(path)
