@@ -39,3 +39,9 @@ def utc_date(ts) -> Column:
 def safe_ratio(num, den) -> Column:
     """num / den as a double, 0.0 when den is 0 or null."""
     return F.coalesce(F.try_divide(_col(num).cast("double"), _col(den).cast("double")), F.lit(0.0))
+
+
+def prediction_matches(predicted, label) -> Column:
+    """1.0 when the prediction equals the label, else 0.0; a missing
+    prediction is not a match, so shares are taken over all pairs."""
+    return F.coalesce((_col(predicted) == _col(label)).cast("double"), F.lit(0.0))

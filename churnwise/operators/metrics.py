@@ -22,13 +22,22 @@ BY = ("model_name",)
 CURVE_BUCKETS = 1 << 20
 
 
+CONFUSION = ("tn", "fp", "fn", "tp")
+
+
 def confusion_counts(pairs: DataFrame, by=BY, label="label", predicted="predicted") -> DataFrame:
+    """The four confusion counts, plus the pair totals (``n``, ``n_pos``,
+    ``n_neg``) that shares are taken of: a pair whose prediction is missing
+    is in no cell but still counts as a pair."""
     y, p = F.col(label), F.col(predicted)
     return pairs.groupBy(*by).agg(
         F.count_if((y == 0) & (p == 0)).alias("tn"),
         F.count_if((y == 0) & (p == 1)).alias("fp"),
         F.count_if((y == 1) & (p == 0)).alias("fn"),
         F.count_if((y == 1) & (p == 1)).alias("tp"),
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(y == 1).alias("n_pos"),
+        F.count_if(y == 0).alias("n_neg"),
     )
 
 
@@ -44,11 +53,11 @@ def classification_columns(conf: DataFrame) -> dict:
     """Accuracy; per-class precision, recall and F1 (0 on zero denominators);
     their averages weighted by label share; and the class-1 values."""
     tn, fp, fn, tp = _d("tn"), _d("fp"), _d("fn"), _d("tp")
-    n = tn + fp + fn + tp
-    p1, r1 = safe_ratio(tp, tp + fp), safe_ratio(tp, tp + fn)
-    p0, r0 = safe_ratio(tn, tn + fn), safe_ratio(tn, tn + fp)
+    n, n_pos, n_neg = _d("n"), _d("n_pos"), _d("n_neg")
+    p1, r1 = safe_ratio(tp, tp + fp), safe_ratio(tp, n_pos)
+    p0, r0 = safe_ratio(tn, tn + fn), safe_ratio(tn, n_neg)
     f1_1, f1_0 = _f1(p1, r1), _f1(p0, r0)
-    w1, w0 = safe_ratio(tp + fn, n), safe_ratio(tn + fp, n)
+    w1, w0 = safe_ratio(n_pos, n), safe_ratio(n_neg, n)
     return {
         "accuracy": safe_ratio(tp + tn, n),
         "precision": w0 * p0 + w1 * p1,
@@ -236,7 +245,7 @@ def metric_table(pairs: DataFrame, by=BY, econ: CampaignEconomics = CampaignEcon
     cls = classification_columns(conf)
     tn, fp, fn, tp = _d("tn"), _d("fp"), _d("fn"), _d("tp")
     flat = conf.select(
-        *by, "tn", "fp", "fn", "tp",
+        *by, *CONFUSION,
         *[v.alias(k) for k, v in cls.items()],
         safe_ratio(tp, tp + fn).alias("sensitivity"),
         safe_ratio(tn, tn + fp).alias("specificity"),

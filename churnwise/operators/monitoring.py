@@ -8,17 +8,19 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnwise.functions.scores import prediction_matches
 from churnwise.functions.scores import utc_date
 
 DAY_MICROS = 86_400_000_000
 
 
+
 def daily_accuracy(pairs: DataFrame, threshold: float = 0.80) -> DataFrame:
     """Per model and UTC score date: pairs, accuracy and an alert below
     ``threshold``."""
     g = pairs.groupBy("model_name", utc_date("scored_at").alias("score_date")).agg(
         F.count(F.lit(1)).alias("n_predictions"),
-        F.avg((F.col("predicted") == F.col("label")).cast("double")).alias("accuracy"),
+        F.avg(prediction_matches("predicted", "label")).alias("accuracy"),
     )
     return g.withColumn("alert", F.col("accuracy") < F.lit(threshold))
 
@@ -43,7 +45,7 @@ def retrain_due(runs: DataFrame, pairs: DataFrame, as_of: dt.datetime,
     recent = (
         pairs.filter((F.col("scored_at") >= start) & (F.col("scored_at") < t))
         .groupBy("model_name")
-        .agg(F.avg((F.col("predicted") == F.col("label")).cast("double")).alias("recent_accuracy"))
+        .agg(F.avg(prediction_matches("predicted", "label")).alias("recent_accuracy"))
     )
     out = trained.join(recent, "model_name", "left").withColumn("days_since_training", since)
     due = (F.col("days_since_training") >= max_age_days) | F.coalesce(

@@ -14,12 +14,14 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnwise.functions.scores import prediction_matches
 from churnwise.config import BoostingSettings, ForestSettings, LogisticSettings
 from churnwise.operators import metrics as M
 
 WEIGHT = "classWeight"
 
 
+
 def class_weights(labelled: DataFrame, label: str = "label") -> DataFrame:
     """n_rows / (2 * n_class) per class; 1.0 for a class without rows."""
     g = labelled.agg(
@@ -100,7 +102,7 @@ def holdout_quality(pairs: DataFrame) -> DataFrame:
     """(model_name, accuracy, auc): share of correct predictions and exact
     ROC area of the leave probability."""
     acc = pairs.groupBy("model_name").agg(
-        F.avg((F.col("predicted") == F.col("label")).cast("double")).alias("accuracy"))
+        F.avg(prediction_matches("predicted", "label")).alias("accuracy"))
     auc = M.area_columns(M.score_points(pairs)).select("model_name", F.col("auc_roc").alias("auc"))
     return acc.join(auc, "model_name", "left")
 

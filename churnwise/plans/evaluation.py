@@ -38,27 +38,29 @@ CONFUSION_SQL = PAIRS_SQL + """
          count(*) FILTER (WHERE label = 0 AND predicted = 0) AS tn,
          count(*) FILTER (WHERE label = 0 AND predicted = 1) AS fp,
          count(*) FILTER (WHERE label = 1 AND predicted = 0) AS fn,
-         count(*) FILTER (WHERE label = 1 AND predicted = 1) AS tp
+         count(*) FILTER (WHERE label = 1 AND predicted = 1) AS tp,
+         count(*) AS n, count(*) FILTER (WHERE label = 1) AS n_pos, count(*) FILTER (WHERE label = 0) AS n_neg
   FROM pairs GROUP BY model_name
 )
 """
 
-CONFUSION_MATRIX_SQL = CONFUSION_SQL + "SELECT * FROM conf"
+CONFUSION_MATRIX_SQL = CONFUSION_SQL + "SELECT model_name, tn, fp, fn, tp FROM conf"
 
 CLASSIFICATION_METRICS_SQL = CONFUSION_SQL + """
 , r AS (
-  SELECT model_name, tn::DOUBLE tn, fp::DOUBLE fp, fn::DOUBLE fn, tp::DOUBLE tp, (tn+fp+fn+tp)::DOUBLE n,
-         CASE WHEN tp+fp > 0 THEN tp/(tp+fp) ELSE 0 END p1, CASE WHEN tp+fn > 0 THEN tp/(tp+fn) ELSE 0 END r1,
-         CASE WHEN tn+fn > 0 THEN tn/(tn+fn) ELSE 0 END p0, CASE WHEN tn+fp > 0 THEN tn/(tn+fp) ELSE 0 END r0
+  SELECT model_name, tn::DOUBLE tn, fp::DOUBLE fp, fn::DOUBLE fn, tp::DOUBLE tp, n::DOUBLE n,
+         n_pos::DOUBLE n_pos, n_neg::DOUBLE n_neg,
+         CASE WHEN tp+fp > 0 THEN tp/(tp+fp) ELSE 0 END p1, CASE WHEN n_pos > 0 THEN tp/n_pos ELSE 0 END r1,
+         CASE WHEN tn+fn > 0 THEN tn/(tn+fn) ELSE 0 END p0, CASE WHEN n_neg > 0 THEN tn/n_neg ELSE 0 END r0
   FROM conf
 ), f AS (
   SELECT *, CASE WHEN p1+r1 > 0 THEN 2*p1*r1/(p1+r1) ELSE 0 END f1_1,
             CASE WHEN p0+r0 > 0 THEN 2*p0*r0/(p0+r0) ELSE 0 END f1_0 FROM r
 )
 SELECT model_name, (tp+tn)/n AS accuracy,
-       ((tn+fp)*p0 + (tp+fn)*p1)/n AS precision,
-       ((tn+fp)*r0 + (tp+fn)*r1)/n AS recall,
-       ((tn+fp)*f1_0 + (tp+fn)*f1_1)/n AS f1,
+       (n_neg*p0 + n_pos*p1)/n AS precision,
+       (n_neg*r0 + n_pos*r1)/n AS recall,
+       (n_neg*f1_0 + n_pos*f1_1)/n AS f1,
        p1 AS precision_pos, r1 AS recall_pos, f1_1 AS f1_pos
 FROM f
 """
@@ -156,7 +158,7 @@ def pairs(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def confusion_matrix(spark: SparkSession, tables: str) -> DataFrame:
-    return M.confusion_counts(pairs(spark, tables))
+    return M.confusion_counts(pairs(spark, tables)).select("model_name", *M.CONFUSION)
 
 
 def classification_metrics(spark: SparkSession, tables: str) -> DataFrame:

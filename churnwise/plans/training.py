@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from churnwise.functions.scores import prediction_matches
 from churnwise.config import MODEL_ORDER, ModelSettings
 from churnwise.operators import training as TR
 from churnwise.operators.encoding import FEATURES, without_nan as _without_nan
@@ -36,6 +37,7 @@ RUNS_SCHEMA = T.StructType([
 ])
 
 
+
 def estimator(name: str, settings: ModelSettings = ModelSettings()):
     if name == "logistic_regression":
         return TR.logistic(settings.logistic)
@@ -166,7 +168,7 @@ def _single(spark, tables, name, settings=ModelSettings()):
             train_pairs = TR.score_pairs(fit.model, data.train, name)
             extra["iterations"] = int(fit.model.summary.totalIterations)
             extra["training_accuracy"] = float(
-                train_pairs.agg(F.avg((F.col("predicted") == F.col("label")).cast("double"))).first()[0])
+                train_pairs.agg(F.avg(prediction_matches("predicted", "label"))).first()[0])
     finally:
         data.release()
     return fit, quality, extra
