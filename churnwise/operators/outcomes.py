@@ -64,14 +64,20 @@ def logged_scores(prediction_log: DataFrame) -> DataFrame:
     )
 
 
-def scored_pairs(prediction_log: DataFrame, outcomes: DataFrame) -> DataFrame:
+PAIR_COLUMNS = ("model_name", "scored_at", "score", "predicted")
+
+
+def scored_pairs(prediction_log: DataFrame, outcomes: DataFrame, columns=PAIR_COLUMNS) -> DataFrame:
     """Each distinct successful score with its request's settled label.
 
+    Only ``columns`` (plus the two keys and the label) are carried, so the
+    scan reads just those columns.
+
     The join is on request_id.  Logged copies are identical rows, so they are
     dropped after the join with a plain ``distinct``: when the join shuffles,
     its output is already hash-partitioned by request_id, which satisfies the
     distinct, so de-duplication adds no exchange.
     """
-    scores = logged_scores(prediction_log)
+    scores = logged_scores(prediction_log).select("request_id", "prediction_id", *columns)
     joined = scores.join(settled_labels(outcomes), "request_id", "inner")
     return joined.distinct()

@@ -153,28 +153,33 @@ SELECT model_name, CASE WHEN score >= 0.7 THEN 'high' WHEN score >= 0.4 THEN 'me
 FROM pairs GROUP BY ALL
 """
 
-def pairs(spark: SparkSession, tables: str) -> DataFrame:
-    return scored_pairs(read_prediction_log(spark, tables), read_outcomes(spark, tables))
+_LABELS_ONLY = ("model_name", "predicted")
+
+
+def pairs(spark: SparkSession, tables: str, columns=("model_name", "score", "predicted")) -> DataFrame:
+    """Distinct successful scores paired with settled outcomes, carrying
+    only ``columns`` besides the keys and the label."""
+    return scored_pairs(read_prediction_log(spark, tables), read_outcomes(spark, tables), columns)
 
 
 def confusion_matrix(spark: SparkSession, tables: str) -> DataFrame:
-    return M.confusion_counts(pairs(spark, tables)).select("model_name", *M.CONFUSION)
+    return M.confusion_counts(pairs(spark, tables, _LABELS_ONLY)).select("model_name", *M.CONFUSION)
 
 
 def classification_metrics(spark: SparkSession, tables: str) -> DataFrame:
-    return M.classification_metrics(M.confusion_counts(pairs(spark, tables)))
+    return M.classification_metrics(M.confusion_counts(pairs(spark, tables, _LABELS_ONLY)))
 
 
 def sensitivity_specificity(spark: SparkSession, tables: str) -> DataFrame:
-    return M.sensitivity_specificity(M.confusion_counts(pairs(spark, tables)))
+    return M.sensitivity_specificity(M.confusion_counts(pairs(spark, tables, _LABELS_ONLY)))
 
 
 def mcc(spark: SparkSession, tables: str) -> DataFrame:
-    return M.mcc(M.confusion_counts(pairs(spark, tables)))
+    return M.mcc(M.confusion_counts(pairs(spark, tables, _LABELS_ONLY)))
 
 
 def campaign_roi(spark: SparkSession, tables: str) -> DataFrame:
-    return M.campaign_roi(M.confusion_counts(pairs(spark, tables)))
+    return M.campaign_roi(M.confusion_counts(pairs(spark, tables, _LABELS_ONLY)))
 
 
 def roc_curve(spark: SparkSession, tables: str) -> DataFrame:

@@ -14,6 +14,7 @@ from churnwise.plans.evaluation import PAIRS_SQL, pairs
 from churnwise.sources.tables import read_model_registry, read_outcomes
 from churnwise.sources.workspace import Workspace
 
+_MONITOR_COLUMNS = ("model_name", "scored_at", "predicted")
 DEFAULT_AS_OF = dt.datetime(2027, 1, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
 
 ACCURACY_MONITOR_SQL = PAIRS_SQL + """
@@ -56,11 +57,11 @@ FROM latest l LEFT JOIN known k USING (request_id) JOIN n USING (request_id)
 
 
 def accuracy_monitor(spark: SparkSession, tables: str, threshold: float = 0.80) -> DataFrame:
-    return MO.daily_accuracy(pairs(spark, tables), threshold)
+    return MO.daily_accuracy(pairs(spark, tables, _MONITOR_COLUMNS), threshold)
 
 
 def retrain_due(spark: SparkSession, tables: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    return MO.retrain_due(read_model_registry(spark, tables), pairs(spark, tables), as_of)
+    return MO.retrain_due(read_model_registry(spark, tables), pairs(spark, tables, _MONITOR_COLUMNS), as_of)
 
 
 # ---- the outcomes table -----------------------------------------------------------------

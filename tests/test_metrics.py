@@ -133,3 +133,33 @@ def test_curve_windows_are_partitioned(spark, sf01):
     for line in plan.splitlines():
         if "Window [" in line:
             assert "model_name" in line.split("],")[-1] or "_bucket" in line
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("query", [
+    "confusion_matrix", "classification_metrics", "auc_roc", "auc_pr", "pr_curve", "threshold_sweep",
+    "calibration_bins", "risk_tier_outcomes", "model_comparison",
+])
+def test_no_python_evaluation_or_global_window(spark, sf01, query):
+    df = getattr(EV, query)(spark, sf01)
+    df.count()
+    plan = _plan(df)
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+    windows = [line for line in plan.splitlines() if "Window [" in line]
+    for line in windows:
+        if query == "model_comparison" and "row_number()" in line:
+            continue  # ranks one row per model
+        assert "model_name" in line.split("],")[-1] or "_bucket" in line, line
+
+
+def test_scans_read_only_needed_columns(spark, sf01):
+    plan = EV.auc_roc(spark, sf01)._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "ReadSchema" in line]
+    assert scans and all("customerID" not in line for line in scans)
+    from churnwise.plans import cleaning as J
+    plan = J.coerce_total_charges(spark, sf01)._jdf.queryExecution().executedPlan().toString()
+    read = [line for line in plan.splitlines() if "ReadSchema" in line][0]
+    assert "PaymentMethod" not in read and "TotalCharges" in read
