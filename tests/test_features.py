@@ -111,3 +111,55 @@ def test_feature_tables_round_trip(spark, sf001):
     back = rows(FT.feature_table_roundtrip(spark, sf001))
     assert built == back
     assert len({len(features) for _, features in back}) == 1
+
+
+def test_vectors_and_scaling_match_brute_force(spark, sf001):
+    """Assemble and scale in plain Python from the level table and compare."""
+    import numpy as np
+
+    rows = FT.derived_features(spark, sf001).collect()
+    levels = {}
+    for r in FT.string_index(spark, sf001).collect():
+        levels.setdefault(r.column_name, {})[r.level] = r["index"]
+    cats = list(FT.CATEGORICAL)
+    nums = ["SeniorCitizen", "tenure", "MonthlyCharges", "TotalCharges", "ChargesPerTenure", "LogMonthlyCharges",
+            "LogTotalCharges", "TotalServices", "HasPremiumServices", "ChargeRatio", "IsHighValue"]
+
+    def vector(r):
+        v = [float("nan") if r[c] is None else float(r[c]) for c in nums]
+        for c in cats:
+            block = [0.0] * len(levels[c])
+            if r[c] in levels[c]:
+                block[levels[c][r[c]]] = 1.0
+            v += block
+        return v
+
+    expected = sorted(tuple(vector(r)) for r in rows)
+    got = sorted(tuple(r.features) for r in FT.assemble_features(spark, sf001).collect())
+    assert len(expected) == len(got)
+    assert np.allclose(np.array(expected), np.array(got), equal_nan=True)
+    mat = np.array(expected)
+    clean = mat[~np.isnan(mat).any(axis=1)]
+    sd = clean.std(axis=0, ddof=1)
+    scaled = np.where(sd > 0, mat / np.where(sd > 0, sd, 1.0), 0.0 * mat)
+    ours = np.array(sorted(tuple(r.scaled) for r in FT.standard_scale(spark, sf001).collect()))
+    assert np.allclose(np.array(sorted(map(tuple, scaled))), ours, equal_nan=True)
+
+
+def test_one_hot_positions_follow_levels(spark, sf001):
+    levels = {(r.column_name, r.level): r["index"] for r in FT.string_index(spark, sf001).collect()}
+    widths = {}
+    for (c, _), i in levels.items():
+        widths[c] = max(widths.get(c, 0), i + 1)
+    derived = {}
+    for r in FT.derived_features(spark, sf001).collect():
+        derived.setdefault(r.customerID, []).append(r)
+    single = {k: v[0] for k, v in derived.items() if len(v) == 1}
+    checked = 0
+    for r in FT.one_hot(spark, sf001).collect():
+        assert r.width == widths[r.column_name]
+        if r.customerID in single:
+            value = single[r.customerID][r.column_name]
+            assert r.position == levels.get((r.column_name, value))
+            checked += 1
+    assert checked > 0
