@@ -161,7 +161,7 @@ def retention_actions(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def latest_score_per_customer(spark: SparkSession, tables: str) -> DataFrame:
-    latest = SC.latest_scores(SC.distinct_scores(read_prediction_log(spark, tables)))
+    latest = SC.latest_scores(SC.logged_scores(read_prediction_log(spark, tables)))
     return SC.with_tier(latest).select(
         "customerID", "model_name", "prediction_id", "scored_at", "ChurnProbability", "risk_tier")
 
@@ -170,7 +170,7 @@ def retention_call_list(spark: SparkSession, tables: str) -> DataFrame:
     """Customers whose latest score from the best recorded model is at least
     one half.  The chosen model is a single row, joined by broadcast."""
     best = SC.best_model(read_model_registry(spark, tables)).select("model_name")
-    scores = SC.distinct_scores(read_prediction_log(spark, tables)).join(F.broadcast(best), "model_name")
+    scores = SC.logged_scores(read_prediction_log(spark, tables)).join(F.broadcast(best), "model_name")
     latest = SC.latest_scores(scores, by=("customerID",)).filter(F.col("ChurnProbability") >= 0.5)
     return latest.select(
         "customerID", "prediction_id", "scored_at", "ChurnProbability",
