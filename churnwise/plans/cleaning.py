@@ -73,6 +73,37 @@ FROM telco_churn GROUP BY Churn
 """
 
 
+# DuckDB statement of the missing-value report over the raw export.
+MISSING_REPORT_SQL = "SELECT * FROM (" + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL"
+    + (f" OR isnan({c})" if c == "MonthlyCharges" else "")
+    + f") AS missing, 100.0 * count(*) FILTER (WHERE {c} IS NULL"
+    + (f" OR isnan({c})" if c == "MonthlyCharges" else "")
+    + ") / count(*) AS pct FROM telco_churn" for c in EXPORT_COLUMNS
+) + ") WHERE missing > 0"
+
+# DuckDB statement of the size and first ids of the raw export.
+TABLE_PREVIEW_SQL = """
+SELECT (SELECT count(*) FROM telco_churn) AS row_count, 21 AS column_count,
+       (SELECT list(customerID ORDER BY customerID) FROM
+          (SELECT customerID FROM telco_churn ORDER BY customerID LIMIT 5)) AS first_ids
+"""
+
+# DuckDB statements over the cleaned export.
+NUMERIC_SUMMARY_SQL = "WITH cleaned AS (" + CLEANED_EXPORT_SQL + ") " + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count({c}) AS count, avg({c}) AS mean, stddev_samp({c}) AS std, "
+    f"min({c})::DOUBLE AS min, quantile_cont({c}, 0.25) AS q25, quantile_cont({c}, 0.5) AS median, "
+    f"quantile_cont({c}, 0.75) AS q75, max({c})::DOUBLE AS max FROM cleaned"
+    for c in ("tenure", "MonthlyCharges", "TotalCharges"))
+
+VALIDATION_REPORT_SQL = "WITH cleaned AS (" + CLEANED_EXPORT_SQL + """)
+SELECT list_sort(list(DISTINCT Churn) FILTER (WHERE Churn IS NOT NULL)) AS target_values,
+       count(*) FILTER (WHERE MonthlyCharges < 0) AS negative_monthly,
+       min(tenure) AS tenure_min, max(tenure) AS tenure_max, count(*) AS row_count
+FROM cleaned
+"""
+
+
 def raw_export(spark: SparkSession, tables: str) -> DataFrame:
     return read_customer_export(spark, tables)
 

@@ -100,6 +100,10 @@ def test_read_fails_on_missing_path_and_mismatch(spark, tmp_path):
     ("coerce_total_charges", J.TOTAL_CHARGES_AS_NUMBER_SQL),
     ("class_distribution", J.TARGET_VALUE_COUNTS_SQL),
     ("cleaned_export", J.CLEANED_EXPORT_SQL),
+    ("missing_report", J.MISSING_REPORT_SQL),
+    ("table_preview", J.TABLE_PREVIEW_SQL),
+    ("numeric_summary", J.NUMERIC_SUMMARY_SQL),
+    ("validation_report", J.VALIDATION_REPORT_SQL),
 ])
 def test_matches_duckdb(spark, sf01, query, sql):
     assert_same(getattr(J, query)(spark, sf01), sf01, sql)
