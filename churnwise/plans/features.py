@@ -228,3 +228,19 @@ LEVEL_INDEX_ON_EXPORT_SQL = (
     "WITH cleaned AS (" + _CLEANED_SQL + "), derived AS (" + DERIVED_FEATURES_SQL + ")"
     + LEVEL_INDEX_SQL.replace("WITH long AS", ", long AS", 1)
 )
+
+# DuckDB statements of the label and the class weights over cleaned rows.
+ENCODE_LABEL_SQL = ("WITH cleaned AS (" + _CLEANED_SQL + ") SELECT customerID, Churn, CASE WHEN Churn = 'Yes' "
+                    "THEN 1.0 WHEN Churn = 'No' THEN 0.0 END AS label FROM cleaned")
+CLASS_WEIGHTS_SQL = "WITH l AS (" + ENCODE_LABEL_SQL + """), c AS (
+  SELECT count(*) FILTER (WHERE label IS NOT NULL) AS n_rows, count(*) FILTER (WHERE label = 1) AS n_pos,
+         count(*) FILTER (WHERE label = 0) AS n_neg FROM l)
+SELECT n_rows, n_pos, n_neg,
+       CASE WHEN n_neg > 0 THEN n_rows / (2.0 * n_neg) ELSE 1.0 END AS w_neg,
+       CASE WHEN n_pos > 0 THEN n_rows / (2.0 * n_pos) ELSE 1.0 END AS w_pos
+FROM c
+"""
+ROW_WEIGHTS_SQL = "WITH l AS (" + ENCODE_LABEL_SQL + "), w AS (" + CLASS_WEIGHTS_SQL + """)
+SELECT customerID, label, CASE WHEN label = 1 THEN w.w_pos ELSE 1.0 END AS classWeight
+FROM l, w WHERE label IS NOT NULL
+"""
