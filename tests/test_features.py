@@ -163,3 +163,10 @@ def test_one_hot_positions_follow_levels(spark, sf001):
             assert r.position == levels.get((r.column_name, value))
             checked += 1
     assert checked > 0
+
+
+def test_label_and_weights_match_duckdb(spark, sf01):
+    from churnwise.plans import training as TJ
+    assert_same(FT.encode_label(spark, sf01), sf01, FT.ENCODE_LABEL_SQL)
+    assert_same(TJ.class_weights(spark, sf01), sf01, FT.CLASS_WEIGHTS_SQL)
+    assert_same(TJ.row_weights(spark, sf01), sf01, FT.ROW_WEIGHTS_SQL)
