@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from churnwise.llm import block_names, byte_bpe, language_id, packing, personal_data, quality, simhash, warc
+from churnwise.llm import block_names, byte_bpe, language_id, licenses, packing, personal_data, quality, simhash, warc
 from churnwise.sources.workspace import shared_root
 
 
@@ -92,3 +92,8 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     ratios = quality.log_ratios(quality.feature_counts(docs, trusted))
     found = quality.judge(quality.assess(docs, ratios))
     return found.select("doc_id", *quality.COUNTS, "base_failed", "kept", "score")
+
+
+def license_notices(spark: SparkSession, tables: str) -> DataFrame:
+    """Every licence notice in the documents, with its place."""
+    return licenses.find_licenses(documents(spark, tables))
