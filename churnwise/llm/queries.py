@@ -7,6 +7,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from churnwise.llm import repeated_passages as removal
 from churnwise.llm import block_names, byte_bpe, language_id, licenses, packing, personal_data, quality, simhash, warc
 from churnwise.sources.workspace import shared_root
 
@@ -97,3 +98,8 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
 def license_notices(spark: SparkSession, tables: str) -> DataFrame:
     """Every licence notice in the documents, with its place."""
     return licenses.find_licenses(documents(spark, tables))
+
+
+def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document without the passages of 200 bytes and more that occur elsewhere, as counts and a digest."""
+    return removal.remove_repeated(documents(spark, tables))

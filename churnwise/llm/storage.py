@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from churnwise.sources.workspace import ensure_checkpoint_dir
+from churnwise.sources.workspace import ensure_checkpoint_dir, shared_root
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -25,3 +27,10 @@ def keep_rows(docs: DataFrame, keys: DataFrame, id_col: str = "doc_id", text_col
     one = Window.partitionBy(key).orderBy(F.lit(0))
     return (docs.withColumn(key, row_key(id_col, text_col)).join(wanted, key, "left_semi")
             .withColumn(rank, F.row_number().over(one)).where(F.col(rank) == 1).select(*[f"`{c}`" for c in docs.columns]))
+
+
+def written(df: DataFrame) -> DataFrame:
+    """df written once as Parquet to a new place in the shared folder, for results too large to keep uncompressed."""
+    path = f"{shared_root(df.sparkSession)}/part-results-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
