@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from pyspark import keyword_only
 from pyspark.ml import Transformer
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, functions as F
 
 from churnwise.config import PROFILE_COLUMNS
 from churnwise.operators import cleaning as C
@@ -39,5 +40,16 @@ class CustomerPreparer(Transformer, DefaultParamsReadable, DefaultParamsWritable
         return add_derived_features(out, self.getOrDefault(self.tenureGroups))
 
 
+class FiniteFeatures(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+    """Give the classifier 0.0 for each NaN slot of the feature vector.
+
+    A charge of -1 or less has no logarithm; with this stage such customers are
+    fitted, scored and counted like all others.  The stored feature tables keep NaN."""
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        finite = F.transform(vector_to_array("features"), lambda x: F.nanvl(x, F.lit(0.0)))
+        return dataset.withColumn("features", array_to_vector(finite))
+
+
 def _is_text(df: DataFrame, name: str) -> bool:
     return name in df.columns and df.schema[name].dataType.typeName() == "string"

@@ -97,7 +97,7 @@ def numeric_summary(df: DataFrame, columns=("tenure", "MonthlyCharges", "TotalCh
     return wide.select(F.inline(rows))
 
 
-def approx_median(df: DataFrame, column: str = "TotalCharges", relative_error: float = 0.001) -> DataFrame:
+def approx_median(df: DataFrame, column: str = "TotalCharges", relative_error: float = 0.0001) -> DataFrame:
     """Approximate median of the exported total charges (whitespace removed,
     junk ignored), within ``relative_error`` of rank.  Null without values."""
     accuracy = int(round(1.0 / relative_error))

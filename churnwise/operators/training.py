@@ -82,7 +82,7 @@ class Fit:
 
 
 def timed_fit(name: str, estimator, train: DataFrame) -> Fit:
-    started = datetime.now(timezone.utc).replace(tzinfo=None)
+    started = datetime.now(timezone.utc)
     t0 = time.perf_counter()
     model = estimator.fit(train)
     return Fit(name, model, started, max(time.perf_counter() - t0, 1e-9))

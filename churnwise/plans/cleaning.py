@@ -141,7 +141,10 @@ def fill_nulls_by_type(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def drop_duplicate_rows(spark: SparkSession, tables: str) -> DataFrame:
-    return C.drop_duplicate_rows(filled_export(spark, tables))
+    """The filled export without exact copies; the rows before, after and removed are stored as a report."""
+    filled = filled_export(spark, tables)
+    C.duplicate_audit(filled).write.mode("overwrite").json(Workspace(spark, tables).report("duplicate_rows"))
+    return C.drop_duplicate_rows(filled)
 
 
 def duplicate_audit(spark: SparkSession, tables: str) -> DataFrame:

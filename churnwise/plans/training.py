@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from churnwise.functions.scores import prediction_matches
 from churnwise.config import MODEL_ORDER, ModelSettings
 from churnwise.operators import training as TR
-from churnwise.operators.encoding import FEATURES, without_nan as _without_nan
+from churnwise.operators.preparation import FiniteFeatures
 from churnwise.plans.cleaning import stored_cleaned
 from churnwise.plans.features import labelled_rows, read_features, stored_feature_tables
 from churnwise.sources.models import load_model, save_model
@@ -49,20 +49,18 @@ def estimator(name: str, settings: ModelSettings = ModelSettings()):
 
 
 class TrainingInput:
-    """Train and test feature rows (vectors restored), weighted for the
-    logistic model, persisted across the fits and released afterwards.
-
-    Rows whose vector holds NaN (a charge of -1 or less has no logarithm)
-    cannot be fitted or scored by the linear model, so they are left out of
-    both splits here; the stored feature tables keep them."""
+    """All train and test feature rows (vectors restored, NaN slots 0.0),
+    weighted for the logistic model by the class weight of all labelled
+    customers, persisted across the fits and released afterwards."""
 
     def __init__(self, spark: SparkSession, tables: str):
         stored_feature_tables(spark, tables)
         ensure_checkpoint_dir(spark)
-        train = without_nan(read_features(spark, tables, "train"))
-        w_pos = TR.positive_weight(train)
+        finite = FiniteFeatures()
+        train = finite.transform(read_features(spark, tables, "train"))
+        w_pos = TR.positive_weight(_labelled(spark, tables))
         self.train = TR.add_row_weights(train, w_pos).persist(StorageLevel.MEMORY_AND_DISK)
-        self.test = without_nan(read_features(spark, tables, "test")).persist(StorageLevel.MEMORY_AND_DISK)
+        self.test = finite.transform(read_features(spark, tables, "test")).persist(StorageLevel.MEMORY_AND_DISK)
         self.train_rows = self.train.count()
         self.test.count()
 
@@ -71,10 +69,6 @@ class TrainingInput:
         self.test.unpersist()
 
 
-def without_nan(df: DataFrame) -> DataFrame:
-    return _without_nan(df, FEATURES)
-
-
 def preparation(spark: SparkSession, tables: str) -> PipelineModel:
     return PipelineModel.load(Workspace(spark, tables).preparation)
 
@@ -111,7 +105,7 @@ def _train_and_record(spark, tables, settings, names) -> DataFrame:
         base = time.time_ns() // 1000
         rows = []
         for i, fit in enumerate(fits):
-            save_model(PipelineModel([*prep.stages, fit.model]), ws.model(fit.name))
+            save_model(PipelineModel([*prep.stages, FiniteFeatures(), fit.model]), ws.model(fit.name))
             q = quality[fit.name]
             rows.append((base + i, fit.name, fit.started_at, float(fit.seconds),
                          q["accuracy"], q["auc"], data.train_rows, "succeeded"))

@@ -18,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p.suffix("/_SUCCESS")) or fs.exists(p.suffix("/metadata")))
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything was ever written below path, complete or not."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+
 def write_and_read(spark: SparkSession, df: DataFrame, path: str, partition_by=None) -> DataFrame:
     writer = df.write.mode("overwrite")
     if partition_by:

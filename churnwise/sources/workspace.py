@@ -45,8 +45,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def _fingerprint(spark: SparkSession, folder: str) -> str:
-    """The folder path plus size and modification time of the customer
-    export, so models and feature tables of a changed export never mix with
+    """The folder path plus name, size and modification time of each file of
+    the customer export, so models and feature tables of a changed export never mix with
     earlier ones.  Other tables may grow (streams append to them) without
     moving the workspace."""
     jvm = spark.sparkContext._jvm
@@ -54,8 +54,12 @@ def _fingerprint(spark: SparkSession, folder: str) -> str:
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     parts = [folder.rstrip("/")]
     if fs.exists(path):
-        st = fs.getFileStatus(path)
-        parts.append(f"{st.getLen()}:{st.getModificationTime()}")
+        files = fs.listFiles(path, True)
+        found = []
+        while files.hasNext():
+            st = files.next()
+            found.append(f"{st.getPath().getName()}:{st.getLen()}:{st.getModificationTime()}")
+        parts += sorted(found)
     return "|".join(parts)
 
 

@@ -20,6 +20,7 @@ from churnwise.functions.scores import leave_probability, utc_date
 from churnwise.operators.monitoring import daily_accuracy
 from churnwise.operators.outcomes import settled_labels
 from churnwise.plans import keyed_tables
+from churnwise.sources.sinks import folder_exists
 from churnwise.sources.workspace import Workspace
 from churnwise.streaming.sources import read_stream
 
@@ -52,11 +53,11 @@ def _write_partition(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def _stored(spark: SparkSession, path: str, batch_id: int, schema: str, below: bool = False) -> DataFrame:
+    stored = f"{schema}, batch int"
+    if not folder_exists(spark, path):
+        return spark.createDataFrame([], stored)
     spark.catalog.refreshByPath(path)
-    try:
-        df = spark.read.parquet(path)
-    except Exception:  # nothing stored yet
-        return spark.createDataFrame([], schema + ", batch int")
+    df = spark.read.schema(stored).parquet(path)
     return df.filter(F.col("batch") < batch_id) if below else df.filter(F.col("batch") <= batch_id)
 
 

@@ -16,10 +16,9 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.driver.memory", "8g")
+        .config("spark.checkpoint.dir", scratch)
     )
     session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", scratch)
     session.conf.set("spark.churnwise.workspace", scratch)
     session.sparkContext.setLogLevel("ERROR")
     yield session

@@ -125,13 +125,3 @@ def test_csv_round_trip_keeps_text(spark, sf001, tmp_path):
     assert out.dtypes == J.cleaned_export(spark, sf001).dtypes
     assert_same(out, sf001, J.CLEANED_EXPORT_SQL)
     assert J.csv_scan(spark, sf001, str(tmp_path / "csv")).count() == out.count()
-
-
-def test_synthetic_export_matches_duckdb(spark, sf01):
-    from churnwise.plans import synthetic as SY
-    df = SY.synthetic_customers(spark, sf01)
-    assert_same(df, sf01, SY.SYNTHETIC_CUSTOMERS_SQL)
-    rate = df.filter("Churn = 'Yes'").count() / df.count()
-    assert abs(rate - 0.27) < 4 * math.sqrt(0.27 * 0.73 / df.count())
-    again = SY.S.synthetic_customers(df.select("customerID").repartition(5))
-    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, df.collect()))

@@ -1,5 +1,7 @@
 import os
 
+import pytest
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -54,3 +56,25 @@ def test_monitor_stream_equals_batch_after_restart(spark, sf001, tmp_path):
     streamed = sorted(tuple(r) for r in AM.read_monitor(spark, root).collect())
     batch = sorted(tuple(r) for r in MJ.accuracy_monitor(spark, tables).select(*AM.MONITOR).collect())
     assert streamed == batch
+
+
+def test_scoring_stream_keeps_requests_that_arrive_in_any_order(spark, sf001, tmp_path):
+    tables = str(tmp_path / "tables")
+    read_table(spark, sf001, "telco_churn").write.parquet(os.path.join(tables, "telco_churn.parquet"))
+    dest = os.path.join(tables, "scoring_requests.parquet")
+    older, newer = _parts(spark, sf001, "scoring_requests", 2, "ingested_at")
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    for part in (newer, older, newer.limit(50)):
+        _append(part, dest)
+        SR.start_scoring_stream(spark, tables, out, ck, max_files_per_trigger=1).awaitTermination()
+    streamed = [r.request_id for r in SR.read_predictions(spark, out).collect()]
+    batch = [r.request_id for r in batch_score_requests(spark, tables).collect()]
+    assert sorted(streamed) == sorted(batch)
+
+
+def test_unreadable_stored_scores_are_an_error(spark, tmp_path):
+    folder = tmp_path / "scores" / "batch=0"
+    folder.mkdir(parents=True)
+    (folder / "part-0.parquet").write_bytes(b"not a table: made up for the test")
+    with pytest.raises(Exception):
+        AM._stored(spark, str(tmp_path / "scores"), 1, AM._SCORES).count()

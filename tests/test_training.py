@@ -86,3 +86,23 @@ def test_holdout_auc_floor(spark, sf01):
     q = {r.model_name: r for r in TJ.train_churn_models(spark, sf01).collect()}
     assert all(r.auc >= 0.75 for r in q.values()), q
     assert Workspace(spark, sf01).root
+
+
+def test_a_negative_charge_is_fitted_and_scored(spark, sf001, tmp_path):
+    from churnwise.sources.tables import read_table
+    tables = str(tmp_path)
+    export = read_table(spark, sf001, "telco_churn")
+    charge = F.when(F.col("tenure") % 7 == 0, F.lit(-5.0)).otherwise(F.col("MonthlyCharges"))
+    export.withColumn("MonthlyCharges", charge).write.parquet(f"{tables}/telco_churn.parquet")
+    data = TJ.TrainingInput(spark, tables)
+    assert data.train_rows == TJ.read_features(spark, tables, "train").count()
+    assert data.test.count() == TJ.read_features(spark, tables, "test").count()
+    fit = TJ.fit_one(spark, tables, "logistic_regression", data)
+    scores = TJ.TR.score_pairs(fit.model, data.test, "logistic_regression")
+    assert scores.filter(F.isnan("score") | F.col("score").isNull()).count() == 0
+
+
+def test_fit_start_is_in_utc(spark, sf001, trained):
+    from datetime import datetime, timezone
+    newest = TJ.runs_table(spark, sf001).agg(F.max(F.unix_timestamp("trained_at"))).first()[0]
+    assert 0 <= datetime.now(timezone.utc).timestamp() - newest < 3600
