@@ -11,6 +11,10 @@ from tokenizers import Tokenizer
 
 from churnwise.llm.encoding import byte_characters, encoder_of, runs
 
+#: Encoding and decoding workers run side by side, so each holds less than one that works alone.
+REMEMBERED = 250_000
+RUN_BYTES = 1 << 20
+
 
 def token_bytes(tokenizer_file: str) -> pa.Array:
     """The bytes of each token id: every character of the token's name turned back into its byte."""
@@ -44,9 +48,9 @@ def encode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_co
     """
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, table = encoder_of(tokenizer_file, spaced=True), token_bytes(tokenizer_file)
+        encoder, table = encoder_of(tokenizer_file, True, REMEMBERED), token_bytes(tokenizer_file)
         for batch in batches:
-            for first, texts in runs(batch.column(1)):
+            for first, texts in runs(batch.column(1), RUN_BYTES):
                 ids = [np.frombuffer(i, dtype="<i4") for i in encoder.ids(texts)]
                 data, begins = _joined(table, np.concatenate(ids))
                 characters = np.cumsum((data & 0xC0) != 0x80)

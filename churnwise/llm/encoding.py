@@ -59,18 +59,19 @@ class StretchEncoder:
 
     A stretch that was not met before is split by the vocabulary's pattern, and
     the merges of the tokenizer file are applied to its new pieces, spelled in
-    the characters that stand for their bytes.  The first REMEMBERED stretches
+    the characters that stand for their bytes.  The first `remembered` stretches
     and pieces, among which are all common ones, are kept; later ones are
     forgotten after the call that met them.
     """
 
-    def __init__(self, tokenizer_file: str, spaced: bool):
+    def __init__(self, tokenizer_file: str, spaced: bool, remembered: int = REMEMBERED):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         whole = Tokenizer.from_file(tokenizer_file)
         self._normalizer, self._merges = whole.normalizer, Tokenizer(whole.model)
         self._stretches = spaced_stretches if spaced else bare_stretches
         self._split = regex.compile(WITH_SPACE if spaced else WITHOUT_SPACE).findall
         self._known: dict[str, bytes] = {"": b""}
+        self._remembered = remembered
 
     def _pieces(self, stretch: str) -> list[str]:
         return self._split(stretch if self._normalizer is None or stretch.isascii() and stretch.islower() else self._normalizer.normalize_str(stretch))
@@ -92,7 +93,7 @@ class StretchEncoder:
         new = dict(zip(pieces, self._merge(pieces)))
         for stretch, parts in split.items():
             new[stretch] = b"".join([new[p] if p in new else held[p] for p in parts])
-        if len(held) + len(new) <= REMEMBERED:
+        if len(held) + len(new) <= self._remembered:
             held.update(new)
             return [b"".join(map(held.__getitem__, parts)) for parts in cut]
         return [b"".join([new[s] if s in new else held[s] for s in parts]) for parts in cut]
@@ -101,14 +102,14 @@ class StretchEncoder:
 _encoders: dict[tuple, StretchEncoder] = {}
 
 
-def encoder_of(tokenizer_file: str, spaced: bool) -> StretchEncoder:
+def encoder_of(tokenizer_file: str, spaced: bool, remembered: int = REMEMBERED) -> StretchEncoder:
     """One encoder for all tasks that a Python worker runs.
 
     spaced says that tokens hold the space before a word; else white space gives no tokens.
     """
     key = (tokenizer_file, spaced)
     if key not in _encoders:
-        _encoders[key] = StretchEncoder(tokenizer_file, spaced)
+        _encoders[key] = StretchEncoder(tokenizer_file, spaced, remembered)
     return _encoders[key]
 
 
