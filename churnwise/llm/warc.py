@@ -178,7 +178,8 @@ def read_warc(manifest: DataFrame, folder: str) -> DataFrame:
 
     schema = pa.schema([("record_id", pa.string()), ("uri", pa.string()), ("record_type", pa.string()), ("refers_to", pa.string()),
                         ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("payload", pa.binary())])
-    files = manifest.select("file").repartition(F.col("file"))
+    # With a given number of partitions Spark does not gather these few rows in one task.
+    files = manifest.select("file").repartition(max(1, manifest.count()), "file")
     return files.mapInArrow(read, _RECORD)
 
 
