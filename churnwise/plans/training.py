@@ -96,21 +96,27 @@ def train_churn_models(spark: SparkSession, tables: str, settings: ModelSettings
 
 
 def _train_and_record(spark, tables, settings, names) -> DataFrame:
-    ws = Workspace(spark, tables)
     data = TrainingInput(spark, tables)
     try:
-        prep = preparation(spark, tables)
-        fits = [fit_one(spark, tables, name, data, settings) for name in names]
-        quality = {r["model_name"]: r for r in holdout(fits, data).collect()}
-        base = time.time_ns() // 1000
-        rows = []
-        for i, fit in enumerate(fits):
-            save_model(PipelineModel([*prep.stages, FiniteFeatures(), fit.model]), ws.model(fit.name))
-            q = quality[fit.name]
-            rows.append((base + i, fit.name, fit.started_at, float(fit.seconds),
-                         q["accuracy"], q["auc"], data.train_rows, "succeeded"))
+        return save_and_record(spark, tables, data, [fit_one(spark, tables, name, data, settings) for name in names])
     finally:
         data.release()
+
+
+def save_and_record(spark: SparkSession, tables: str, data: TrainingInput, fits: list[TR.Fit]) -> DataFrame:
+    """Save each fitted model with its data preparation, replacing the earlier
+    one of its name, append one record per model to the runs table, and return
+    these records."""
+    ws = Workspace(spark, tables)
+    prep = preparation(spark, tables)
+    quality = {r["model_name"]: r for r in holdout(fits, data).collect()}
+    base = time.time_ns() // 1000
+    rows = []
+    for i, fit in enumerate(fits):
+        save_model(PipelineModel([*prep.stages, FiniteFeatures(), fit.model]), ws.model(fit.name))
+        q = quality[fit.name]
+        rows.append((base + i, fit.name, fit.started_at, float(fit.seconds),
+                     q["accuracy"], q["auc"], data.train_rows, "succeeded"))
     records = spark.createDataFrame(rows, RUNS_SCHEMA)
     records.write.mode("append").parquet(ws.runs)
     ids = [r[0] for r in rows]
