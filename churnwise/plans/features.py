@@ -182,17 +182,22 @@ def build_feature_tables(spark: SparkSession, tables: str, settings: SplitSettin
     arrays), the fitted preparation and the slot names; returns the stored
     feature rows."""
     ws = Workspace(spark, tables)
-    rows = labelled_rows(stored_cleaned(spark, tables), settings)
+    enc, preparation, scaled = fit_preparation(labelled_rows(stored_cleaned(spark, tables), settings))
+    preparation.write().overwrite().save(ws.preparation)
+    sinks.write_and_read(spark, E.slot_frame(spark, enc.indexer, enc.numeric, enc.categorical), ws.slot_names)
+    sinks.write_feature_table(scaled, ws.features)
+    return sinks.read_feature_table(spark, ws.features, FEATURE_COLUMNS, as_vectors=False)
+
+
+def fit_preparation(rows: DataFrame) -> tuple[Encoding, PipelineModel, DataFrame]:
+    """Encoders and scales learned from labelled rows with their split, the
+    pipeline that applies them, and the feature rows it gives."""
     prepared = _enrich_keep(rows)
     enc = Encoding(prepared.drop("label", "split"))
     assembled = enc.assemble(prepared)
     scaler = E.fit_scaler(assembled.filter(F.col("split") == "train"))
     preparation = PipelineModel([CustomerPreparer(), *enc.indexer.stages, enc.one_hot, enc.assembler, scaler])
-    preparation.write().overwrite().save(ws.preparation)
-    sinks.write_and_read(spark, E.slot_frame(spark, enc.indexer, enc.numeric, enc.categorical), ws.slot_names)
-    scaled = scaler.transform(assembled).select(*FEATURE_COLUMNS)
-    sinks.write_feature_table(scaled, ws.features)
-    return sinks.read_feature_table(spark, ws.features, FEATURE_COLUMNS, as_vectors=False)
+    return enc, preparation, scaler.transform(assembled).select(*FEATURE_COLUMNS)
 
 
 def _enrich_keep(rows: DataFrame) -> DataFrame:

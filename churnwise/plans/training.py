@@ -20,7 +20,7 @@ from churnwise.config import MODEL_ORDER, ModelSettings
 from churnwise.operators import training as TR
 from churnwise.operators.preparation import FiniteFeatures
 from churnwise.plans.cleaning import stored_cleaned
-from churnwise.plans.features import labelled_rows, read_features, stored_feature_tables
+from churnwise.plans.features import labelled_rows, read_features
 from churnwise.sources.models import load_model, save_model
 from churnwise.sources.sinks import exists
 from churnwise.sources.workspace import Workspace, ensure_checkpoint_dir
@@ -50,17 +50,16 @@ def estimator(name: str, settings: ModelSettings = ModelSettings()):
 
 class TrainingInput:
     """All train and test feature rows (vectors restored, NaN slots 0.0),
-    weighted for the logistic model by the class weight of all labelled
-    customers, persisted across the fits and released afterwards."""
-
-    def __init__(self, spark: SparkSession, tables: str):
-        stored_feature_tables(spark, tables)
-        ensure_checkpoint_dir(spark)
-        finite = FiniteFeatures()
-        train = finite.transform(read_features(spark, tables, "train"))
-        w_pos = TR.positive_weight(_labelled(spark, tables))
+    weighted for the logistic model by ``w_pos``, the class weight of leavers
+    among all labelled customers; persisted across the fits and released
+    afterwards."""
+
+    def __init__(self, features: DataFrame, w_pos: float):
+        ensure_checkpoint_dir(features.sparkSession)
+        rows = FiniteFeatures().transform(features)
+        train, test = (rows.filter(F.col("split") == split) for split in ("train", "test"))
         self.train = TR.add_row_weights(train, w_pos).persist(StorageLevel.MEMORY_AND_DISK)
-        self.test = finite.transform(read_features(spark, tables, "test")).persist(StorageLevel.MEMORY_AND_DISK)
+        self.test = test.persist(StorageLevel.MEMORY_AND_DISK)
         self.train_rows = self.train.count()
         self.test.count()
 
@@ -69,6 +68,11 @@ class TrainingInput:
         self.test.unpersist()
 
 
+def stored_input(spark: SparkSession, tables: str) -> TrainingInput:
+    """The stored feature tables as training input."""
+    return TrainingInput(read_features(spark, tables), TR.positive_weight(_labelled(spark, tables)))
+
+
 def preparation(spark: SparkSession, tables: str) -> PipelineModel:
     return PipelineModel.load(Workspace(spark, tables).preparation)
 
@@ -96,19 +100,20 @@ def train_churn_models(spark: SparkSession, tables: str, settings: ModelSettings
 
 
 def _train_and_record(spark, tables, settings, names) -> DataFrame:
-    data = TrainingInput(spark, tables)
+    data = stored_input(spark, tables)
     try:
         return save_and_record(spark, tables, data, [fit_one(spark, tables, name, data, settings) for name in names])
     finally:
         data.release()
 
 
-def save_and_record(spark: SparkSession, tables: str, data: TrainingInput, fits: list[TR.Fit]) -> DataFrame:
-    """Save each fitted model with its data preparation, replacing the earlier
-    one of its name, append one record per model to the runs table, and return
-    these records."""
+def save_and_record(spark: SparkSession, tables: str, data: TrainingInput, fits: list[TR.Fit],
+                    prep: PipelineModel | None = None) -> DataFrame:
+    """Save each fitted model with its data preparation (by default that of the
+    stored feature tables), replacing the earlier one of its name, append one
+    record per model to the runs table, and return these records."""
     ws = Workspace(spark, tables)
-    prep = preparation(spark, tables)
+    prep = prep or preparation(spark, tables)
     quality = {r["model_name"]: r for r in holdout(fits, data).collect()}
     base = time.time_ns() // 1000
     rows = []
@@ -159,7 +164,7 @@ def test_customers(spark: SparkSession, tables: str) -> DataFrame:
 # ---- single-model training reports ------------------------------------------------
 
 def _single(spark, tables, name, settings=ModelSettings()):
-    data = TrainingInput(spark, tables)
+    data = stored_input(spark, tables)
     try:
         fit = fit_one(spark, tables, name, data, settings)
         quality = holdout([fit], data).first()

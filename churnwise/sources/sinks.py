@@ -74,13 +74,23 @@ _CSV_TEXT = {
 }
 
 
+# Files whose values span lines are read by one task each, so they stay small.
+CSV_ROWS_PER_FILE = 500_000
+
+
 def write_csv(df: DataFrame, path: str) -> None:
-    """CSV with a header, one file per task, replacing the folder."""
-    df.write.mode("overwrite").options(**_CSV_TEXT).csv(path)
+    """CSV with a header in files of bounded length, replacing the folder."""
+    df.write.mode("overwrite").options(**_CSV_TEXT).option("maxRecordsPerFile", CSV_ROWS_PER_FILE).csv(path)
+
+
+def csv_header(spark: SparkSession, path: str) -> list[str]:
+    """Column names of the CSV files at path, which must exist."""
+    return spark.read.options(**_CSV_TEXT).csv(path).columns
 
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     """CSV with a header and a declared schema; a value that does not fit its
     column is an error, not a null."""
     spark.catalog.refreshByPath(path)
-    return spark.read.options(**_CSV_TEXT).option("mode", "FAILFAST").schema(schema).csv(path)
+    # A mark for nulls that no text holds: with the usual one, "", Spark reads quoted empty strings as nulls too.
+    return spark.read.options(**_CSV_TEXT).option("nullValue", "\x01").option("mode", "FAILFAST").schema(schema).csv(path)

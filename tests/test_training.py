@@ -94,7 +94,7 @@ def test_a_negative_charge_is_fitted_and_scored(spark, sf001, tmp_path):
     export = read_table(spark, sf001, "telco_churn")
     charge = F.when(F.col("tenure") % 7 == 0, F.lit(-5.0)).otherwise(F.col("MonthlyCharges"))
     export.withColumn("MonthlyCharges", charge).write.parquet(f"{tables}/telco_churn.parquet")
-    data = TJ.TrainingInput(spark, tables)
+    data = TJ.stored_input(spark, tables)
     assert data.train_rows == TJ.read_features(spark, tables, "train").count()
     assert data.test.count() == TJ.read_features(spark, tables, "test").count()
     fit = TJ.fit_one(spark, tables, "logistic_regression", data)
