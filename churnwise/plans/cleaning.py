@@ -6,10 +6,9 @@ Every job takes the Spark session and the folder holding the input tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from churnwise.config import EXPORT_COLUMNS, ID_COLUMN, TARGET_COLUMN
+from churnwise.config import EXPORT_COLUMNS, ID_COLUMN
 from churnwise.operators import cleaning as C
 from churnwise.operators import profiling as P
 from churnwise.sources import sinks
