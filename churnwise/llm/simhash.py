@@ -89,11 +89,12 @@ def close_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE, segm
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = SHINGLE_WORDS,
                     max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """Each row's id, row_key, fingerprint (a signed number) and component_id.
+    """Each row's id, row_key, fingerprint (a signed number), component and component_id.
 
     Documents are linked when their fingerprints differ in at most max_distance
-    bits; component_id is the smallest id that links lead to, null if all ids
-    there are null.  Texts without words share fingerprint 0.  Repeated rows
+    bits; component is the smallest fingerprint that links lead to and names the
+    group.  component_id is the smallest id there, null if all ids are null, so
+    groups may share it where ids are null or repeated.  Texts without words share fingerprint 0.  Repeated rows
     come back as often as they came.
     """
     rows = stored(docs.select(id_col, row_key(id_col, text_col).alias("row_key"), fingerprint(F.col(text_col), shingle_words).alias("fingerprint")))
@@ -103,8 +104,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     grouped = stored(prints.join(components, F.col("fingerprint") == F.col("node"), "left")
                      .select("fingerprint", "least_id", F.coalesce("component", "fingerprint").alias("component")))
     least = grouped.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    of_print = stored(grouped.join(least, "component").select("fingerprint", "component_id"))
-    return rows.join(of_print, "fingerprint").select(id_col, "row_key", "fingerprint", "component_id")
+    of_print = stored(grouped.join(least, "component").select("fingerprint", "component", "component_id"))
+    return rows.join(of_print, "fingerprint").select(id_col, "row_key", "fingerprint", "component", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = SHINGLE_WORDS,
@@ -115,5 +116,5 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     digest stays.
     """
     found = near_duplicates(docs, id_col, text_col, shingle_words, max_distance)
-    first = found.where(F.col(id_col).eqNullSafe(F.col("component_id"))).groupBy("component_id").agg(F.min("row_key").alias("row_key"))
+    first = found.where(F.col(id_col).eqNullSafe(F.col("component_id"))).groupBy("component").agg(F.min("row_key").alias("row_key"))
     return keep_rows(docs, first, id_col, text_col)

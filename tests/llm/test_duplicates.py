@@ -36,6 +36,14 @@ def test_near_duplicates_match_all_pairs(spark, odd_docs):
     assert {r.component_id for r in groups if r.fingerprint == 0} == {1}
 
 
+def test_unlike_texts_with_null_or_equal_ids_all_stay(spark):
+    texts = [(None, "red apples fall in autumn"), (None, "seven ships left the harbour"), (None, "no one reads old maps"), (None, "no one reads old maps"),
+             (1, "a violin needs four strings"), (1, "glaciers carve wide valleys"), (2, "glaciers carve wide valleys")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    kept = sorted(((r.doc_id or 0, r.text) for r in simhash.drop_near_duplicates(docs).collect()))
+    assert kept == sorted({(i or 0, t) for i, t in texts if i != 2})
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(30)] + [(50, 60)], "a long, b long")
     assert {(r.node, r.component) for r in connected_components(links).collect()} == {(i, 0) for i in range(31)} | {(50, 50), (60, 50)}
