@@ -17,6 +17,13 @@ MIN_SCORE = 0.5
 _LOCAL = "[A-Za-z0-9._%+-]"
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _ALNUM = "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+#: Characters of an account number, spaces left out, by its country code.
+_IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "AO CV GW LY MZ PT ST",
+    26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GF GP GQ GR IT KM MC MG MQ MR NC PF PM RE SM TD TF WF YT",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
 
 
 SPANS = "array<struct<start:int,rank:int,kind:string,end:int,first_byte:int,last_byte:int,score:double>>"
@@ -43,6 +50,17 @@ def _mod97(value: Column) -> Column:
     return F.aggregate(F.split(turned, ""), F.lit(0), step) == 1
 
 
+def _iban_pattern() -> str:
+    """Account numbers of the length their country has, in one piece or in groups of four."""
+
+    def of(length: int, countries: str) -> str:
+        groups, rest = divmod(length - 4, 4)
+        last = rf"\x20?[A-Z0-9]{{{rest}}}" if rest else ""
+        return rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]{{4}}){{{groups}}}{last}"
+
+    return rf"(?<![A-Za-z0-9])(?:{'|'.join(of(*c) for c in _IBAN_COUNTRIES.items())})(?![A-Za-z0-9])"
+
+
 @dataclass(frozen=True)
 class Kind:
     """A pattern, the check its matches must pass, and scores without and with one of the context words before it.
@@ -64,7 +82,7 @@ KINDS = (
     Kind("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", lambda v: v.rlike(rf"^{_BYTE}(?:\.{_BYTE}){{3}}$"), 0.6, "address|host|server|login", 0.9),
     Kind("card", r"[0-9](?:[\x20-]?[0-9])++", _card, 0.8, "card|visa|credit|payment", 1.0),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda v: F.length(_digits(v)).between(10, 15), 0.7, "phone|call|tel|mobile|fax", 1.0),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])", _mod97, 0.9, "iban|account|bank", 1.0),
+    Kind("iban", _iban_pattern(), _mod97, 0.9, "iban|account|bank", 1.0),
     Kind("ssn", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", lambda v: ~v.rlike("^(000|666|9)|-00-|-0000$"), 0.3, "ssn|social|security", 0.9),
 )
 

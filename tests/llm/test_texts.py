@@ -59,6 +59,13 @@ def test_personal_data_is_found_and_masked(spark, no_docs):
     assert personal_data.mask_personal_data(no_docs).count() == 0
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    # Sample numbers as banks print them in examples.
+    numbers = ["ES91 2100 0418 4502 0005 1332", "AT61 1904 3002 3457 3201", "BE68 5390 0754 7034", "PL61109010140000071219812874", "DE89 3704 0044 0532 0130 00"]
+    docs = spark.createDataFrame([(i, f"{n} BIC {n} {numbers[0]}") for i, n in enumerate(numbers)], "doc_id long, text string")
+    assert {r.text for r in personal_data.mask_personal_data(docs).collect()} == {"<iban> BIC <iban> <iban>"}
+
+
 def test_archives_read_back(spark, tmp_path):
     pages = [(3, "u", "<p>é</p>"), (1, "u\r\nx", "<p>é</p>"), (2, None, None), (7, "v", ""), (None, "w", "<p>é</p>"), (5, "z", "\r\n\r\nWARC/1.1")]
     table = spark.createDataFrame(pages, "page_id long, url string, html string")
