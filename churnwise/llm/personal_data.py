@@ -2,7 +2,7 @@
 
 Regular expressions propose spans, checks confirm them (the Luhn sum of card
 numbers, the mod-97 sum of account numbers, the range of address parts), and
-words just before a span raise its score.  Kinds that mean little by themselves
+words near a span raise its score.  Kinds that mean little by themselves
 count only with such a word.
 """
 
@@ -63,7 +63,7 @@ def _iban_pattern() -> str:
 
 @dataclass(frozen=True)
 class Kind:
-    """A pattern, the check its matches must pass, and scores without and with one of the context words before it.
+    """A pattern, the check its matches must pass, and scores without and with one of the context words near it.
 
     Patterns start only where the character before cannot belong to the match,
     and never give back what they took, so their time is linear in the text.
@@ -87,19 +87,38 @@ KINDS = (
 )
 
 
+def _in_context(gaps: Column, context: str) -> Column:
+    """For each match between the gaps, whether a context word stands within CONTEXT_CHARS before or after it.
+
+    Matches no further apart than that are one list, and a word near one of them
+    counts for all.
+    """
+
+    def walk(gaps: Column, nearest: object) -> Column:
+        def step(done: Column, gap: Column) -> Column:
+            named = F.lower(nearest(gap, F.lit(CONTEXT_CHARS))).rlike(context)
+            return F.struct((named | (done["last"] & (F.length(gap) <= CONTEXT_CHARS))).alias("last"),
+                            F.concat(done["all"], F.array(done["last"])).alias("all"))
+
+        begin = F.struct(F.lit(False).alias("last"), F.expr("cast(array() as array<boolean>)").alias("all"))
+        # Each step files the answer of the one before, so the first is no match's and the last is still open.
+        return F.aggregate(gaps, begin, step, lambda done: F.concat(done["all"], F.array(done["last"])))
+
+    before = F.slice(walk(gaps, F.right), 2, F.size(gaps) - 1)
+    after = F.slice(F.reverse(walk(F.reverse(gaps), F.left)), 2, F.size(gaps) - 1)
+    return F.zip_with(before, after, lambda a, b: a | b)
+
+
 def _spans(text: Column, matches: Column, kind: Kind, rank: int) -> Column:
     """The confirmed matches of one kind as array<struct(start, rank, kind, end, first_byte, last_byte, score)>.
 
     Places follow from the lengths of the matches and of the text between them.
     """
-    gaps = F.split(text, kind.pattern, -1)
-    found = F.arrays_zip(gaps.alias("gap"), matches.alias("value"))
 
     def step(done: Column, x: Column) -> Column:
         start, first = done["at"] + F.length(x["gap"]), done["byte"] + F.octet_length(x["gap"])
         end, last = start + F.length(x["value"]), first + F.octet_length(x["value"])
-        near = F.lower(F.right(x["gap"], F.lit(CONTEXT_CHARS))).rlike(kind.context)
-        score = F.when(near, F.lit(kind.context_score)).otherwise(F.lit(kind.score))
+        score = F.when(x["near"], F.lit(kind.context_score)).otherwise(F.lit(kind.score))
         span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), F.lit(kind.name).alias("kind"), end.alias("end"),
                         first.alias("first_byte"), last.alias("last_byte"), score.alias("score"))
         good = x["value"].isNotNull() & kind.check(x["value"]) & (score >= MIN_SCORE)
@@ -107,7 +126,14 @@ def _spans(text: Column, matches: Column, kind: Kind, rank: int) -> Column:
         return F.struct(end.alias("at"), last.alias("byte"), spans.alias("spans"))
 
     begin = F.struct(F.lit(0).alias("at"), F.lit(0).alias("byte"), F.expr(f"cast(array() as {SPANS})").alias("spans"))
-    return F.when(F.size(matches) > 0, F.aggregate(found, begin, step, lambda done: done["spans"])).otherwise(F.expr(f"cast(array() as {SPANS})"))
+
+    def confirmed(gaps: Column) -> Column:
+        found = F.arrays_zip(gaps.alias("gap"), matches.alias("value"), _in_context(gaps, kind.context).alias("near"))
+        return F.aggregate(found, begin, step, lambda done: done["spans"])
+
+    # As the only element of an array, the split text is computed once for all its uses.
+    spans = F.transform(F.array(F.split(text, kind.pattern, -1)), confirmed)[0]
+    return F.when(F.size(matches) > 0, spans).otherwise(F.expr(f"cast(array() as {SPANS})"))
 
 
 def find_personal_data(docs: DataFrame, text_col: str = "text", spans_col: str = "spans") -> DataFrame:

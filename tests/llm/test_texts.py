@@ -66,6 +66,15 @@ def test_account_numbers_end_where_their_country_says(spark):
     assert {r.text for r in personal_data.mask_personal_data(docs).collect()} == {"<iban> BIC <iban> <iban>"}
 
 
+def test_a_label_counts_for_its_whole_list(spark):
+    # Numbers are made up for the test.
+    listed = ", ".join(f"123-45-{n}" for n in range(6701, 6709))
+    far = " and much later in the same text there is " + "one more number: "
+    texts = [f"SSN {listed}", f"{listed} (social security)", f"SSN 123-45-6789{far}123-45-6789", f"123-45-6789{far}123-45-6789 SSN", listed]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: len(r.spans) for r in personal_data.find_personal_data(docs).collect()} == {0: 8, 1: 8, 2: 1, 3: 1, 4: 0}
+
+
 def test_archives_read_back(spark, tmp_path):
     pages = [(3, "u", "<p>é</p>"), (1, "u\r\nx", "<p>é</p>"), (2, None, None), (7, "v", ""), (None, "w", "<p>é</p>"), (5, "z", "\r\n\r\nWARC/1.1")]
     table = spark.createDataFrame(pages, "page_id long, url string, html string")
