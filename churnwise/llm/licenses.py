@@ -3,31 +3,38 @@
 A window as long as a notice is laid over the text at every word.  The smallest
 value of each of several hash functions over its five-word shingles is a band
 of its own.  A window that shares one band with a notice is a candidate, and is
-then compared shingle by shingle.  A window with four fifths of a notice's
-shingles has a similarity of at least 2/3 to it and so shares none of the eight
-bands in fewer than one case in 6,000; a full copy always shares all.
+then compared shingle by shingle.  Only windows around a shingle that is the
+smallest of some notice can share a band, so all others are passed over.  A
+window with four fifths of a notice's shingles has a similarity of at least 2/3
+to it and so shares none of the eight bands in fewer than one case in 6,000; a
+full copy always shares all.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from churnwise.llm.textbytes import Fingerprints, mix, slices, sliding_min, words
+from churnwise.llm.textbytes import Fingerprints, mix, slices, words
 
 SHINGLE_WORDS = 5
 BANDS = 8
 MIN_CONTAINMENT = 0.8
 _FACTORS = np.random.default_rng(7).integers(0, 2**62, BANDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
+_NONE = np.iinfo(np.uint64).max
 #: Letters in lower case, ASCII punctuation as spaces.
 _PLAIN = np.array([ord(chr(b).lower()) if b < 128 and chr(b).isalnum() else b if b >= 128 else 0x20 for b in range(256)], dtype=np.uint8)
 
-#: The opening or the customary short notice of public licences.
-NOTICES = {
+_TELLING = re.compile(r"\[\[(.*?)\]\]")
+
+
+_SHORT = {
     "MIT": [
         "Released under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation "
@@ -46,70 +53,135 @@ NOTICES = {
 }
 
 
+def _gnu() -> Iterator[tuple[str, str]]:
+    for name, full, version in (("GPL-1.0", "General", "1"), ("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"), ("LGPL-2.0", "Library General", "2"),
+                                ("LGPL-2.1", "Lesser General", "2.1"), ("LGPL-3.0", "Lesser General", "3"), ("AGPL-3.0", "Affero General", "3")):
+        yield name, f"This work is licensed under the [[GNU {full} Public License, version {version}]]."
+        yield name, (f"This program is free software: you can redistribute it and/or modify it under the terms of the [[GNU {full} Public License]] "
+                     f"as published by the Free Software Foundation, either [[version {version} of the License]], or (at your option) any later version.")
+        if version == "3":
+            yield name, f"\"This License\" [[refers to version 3 of the GNU {full} Public License]]"
+    holder = "which contains a notice placed by the copyright holder"
+    yield "GPL-1.0", f"[[This License Agreement applies to any program]] or other work {holder} saying it may be distributed under the terms of this General Public License."
+    yield "GPL-2.0", f"[[This License applies to any program]] or other work {holder} saying it may be distributed under the terms of this General Public License."
+    yield "LGPL-2.0", f"This License Agreement applies to any software library {holder} or other authorized party saying it may be distributed under the terms of this [[Library General Public License]]"
+    yield "LGPL-2.1", f"This License Agreement applies to any software library or other program {holder} or other authorized party saying it may be distributed under the terms of this [[Lesser General Public License]]"
+
+
+def _collected(*sources: Iterator[tuple[str, str]]) -> dict[str, list[str]]:
+    notices: dict[str, list[str]] = {}
+    for name, text in chain(*sources):
+        notices.setdefault(name, []).append(text)
+    return notices
+
+
+#: Notices by licence.  Words in double square brackets tell it from its sisters and must stand in the text as they are.
+NOTICES = _collected(((name, text) for name, texts in _SHORT.items() if name != "GPL-3.0" for text in texts), _gnu())
+
+
 class _Shingles:
-    """Shingle values of a run of texts, each beginning at a word."""
+    """Values of the word sequences of a run of texts, by their length and first word; none runs on into the next text."""
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray):
         plain = _PLAIN[data]
-        self.start, self.end, row = words(plain, offsets)
-        word = Fingerprints(plain).of(self.start, self.end)
-        n = max(len(word) - SHINGLE_WORDS + 1, 0)
-        self.value = np.zeros(n, dtype=np.uint64)
+        self.start, self.end, self.row = words(plain, offsets)
+        self.word = Fingerprints(plain).of(self.start, self.end)
+        n = len(self.word)
+        word = np.concatenate([self.word, np.zeros(SHINGLE_WORDS, dtype=np.uint64)])
+        row = np.concatenate([self.row, np.full(SHINGLE_WORDS, -1)])
+        value = np.zeros(n, dtype=np.uint64)
+        self.of_length = {}
         for i in range(SHINGLE_WORDS):
-            self.value = mix(self.value * _ODD + word[i:n + i])
-        self.row, last = row[:n], row[len(row) - n:]
-        # A shingle that runs on into the next text is none: no notice has this value.
-        self.value[self.row != last] = np.iinfo(np.uint64).max
-
-
-def _notices(notices: dict[str, list[str]]) -> list[tuple[str, np.ndarray]]:
-    found = []
-    for name, texts in notices.items():
-        for text in texts:
-            data = np.frombuffer(text.encode(), np.uint8)
-            value = _Shingles(data, np.array([0, len(data)])).value
-            if not len(value):
-                raise ValueError(f"a notice of {name} has fewer than {SHINGLE_WORDS} words")
-            found.append((name, value))
-    return found
+            value = mix(value * _ODD + word[i:n + i])
+            self.of_length[i + 1] = np.where(row[i:n + i] == self.row, value, _NONE)
+
+
+class _Notice:
+    def __init__(self, license: str, text: str):
+        def read(part: str) -> _Shingles:
+            data = np.frombuffer(part.encode(), np.uint8)
+            return _Shingles(data, np.array([0, len(data)]))
+
+        found = read(text)
+        self.license, self.words = license, len(found.word)
+        if not self.words:
+            raise ValueError(f"a notice of {license} has no words")
+        self.length = min(self.words, SHINGLE_WORDS)
+        self.value = found.of_length[self.length][:self.words - self.length + 1]
+        self.shingles = set(self.value.tolist())
+        self.telling = [read(part).word.tobytes() for part in _TELLING.findall(text)]
+        #: The shingle with the smallest value of each hash function.
+        self.least = [int(self.value[np.argmin(self.value * factor)]) for factor in _FACTORS]
+
+
+def _places(values: np.ndarray, sought: np.ndarray) -> list[int]:
+    """Where one of the sought values stands; their last 16 bits rule out nearly all others."""
+    held = np.zeros(1 << 16, dtype=bool)
+    held[sought & np.uint64(0xFFFF)] = True
+    near = np.flatnonzero(held[values & np.uint64(0xFFFF)])
+    return near[np.isin(values[near], sought)].tolist()
+
+
+def _windows(value: np.ndarray, at: int, size: int, factor: np.uint64) -> range:
+    """The windows of one text, as long as a notice, in which the shingle at a place has the smallest value of a hash function."""
+    first = max(at - size + 1, 0)
+    hashed = value[first:at + size] * factor
+    smaller = np.flatnonzero(hashed < hashed[at - first]) + first
+    before, after = smaller[smaller < at], smaller[smaller > at]
+    return range(int(before[-1]) + 1 if len(before) else first, min(at, int(after[0]) - size if len(after) else at) + 1)
+
+
+def _matches(text: _Shingles, notices: list[_Notice], min_containment: float) -> Iterator[tuple[int, float, float, int, int, str]]:
+    """(row, shingles shared, containment, first word, last word, license) of each window that matches a notice."""
+    for length in {n.length for n in notices}:
+        owners: dict[int, set[tuple[int, int]]] = {}
+        for k, notice in enumerate(notices):
+            if notice.length == length:
+                for band, least in enumerate(notice.least):
+                    owners.setdefault(least, set()).add((k, band))
+        values = text.of_length[length]
+        candidates: dict[tuple[int, int], set[int]] = {}
+        for at in _places(values, np.array(list(owners), dtype=np.uint64)):
+            row = int(text.row[at])
+            begin, end = np.searchsorted(text.row, [row, row + 1]).tolist()
+            for k, band in owners[int(values[at])]:
+                found = _windows(values[begin:end], at - begin, len(notices[k].value), _FACTORS[band])
+                candidates.setdefault((k, row), set()).update(range(found.start + begin, found.stop + begin))
+        for (k, row), starts in candidates.items():
+            notice, end = notices[k], int(np.searchsorted(text.row, row + 1))
+            for i in starts:
+                window = values[i:min(i + len(notice.value), end)].tolist()
+                places = [p for p, v in enumerate(window) if v in notice.shingles]
+                shared = len({window[p] for p in places})
+                if shared < min_containment * len(notice.shingles):
+                    continue
+                held = text.word[i:min(i + notice.words, end)].tobytes()
+                if all(t in held for t in notice.telling):
+                    weight = shared if length == SHINGLE_WORDS else length / SHINGLE_WORDS
+                    yield row, weight, shared / len(notice.shingles), i + places[0], i + places[-1] + length - 1, notice.license
 
 
 def find_licenses(docs: DataFrame, notices: dict[str, list[str]] = NOTICES, id_col: str = "doc_id", text_col: str = "text",
                   min_containment: float = MIN_CONTAINMENT) -> DataFrame:
     """One row for each notice in a text: id, license, start, end (characters, end exclusive) and containment.
 
-    Capitals, punctuation and white space make no difference.  Of windows that
-    overlap and match notices of one licence, the best is returned, the earliest
-    of equals.  Texts of fewer than five words, empty and null texts have none.
+    Capitals, punctuation and white space make no difference.  Of matches that
+    overlap, of whatever licence, the one that shares most shingles with its
+    notice is returned, the earliest of equals.  A notice of fewer than five
+    words must stand in the text whole.  Empty and null texts have none.
     """
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sought = [(name, value, set(value.tolist()), (value * _FACTORS[:, None]).min(axis=1)) for name, value in _notices(notices)]
+        sought = [_Notice(name, text) for name, texts in notices.items() for text in texts]
         for batch in batches:
             for first, data, offsets in slices(batch.column(1)):
                 text = _Shingles(data, offsets)
-                near = [np.zeros(len(text.value), dtype=bool) for _ in sought]
-                for band in range(BANDS):
-                    hashed = text.value * _FACTORS[band]
-                    for size in {len(s[1]) for s in sought if len(s[1]) <= len(hashed)}:
-                        least = sliding_min(hashed, size)
-                        for at, (_, value, _, bands) in enumerate(sought):
-                            if len(value) == size:
-                                near[at][:len(least)] |= least == bands[band]
-                matches = []
-                for (name, value, shingles, _), candidates in zip(sought, near):
-                    for i in np.flatnonzero(candidates).tolist():
-                        same = text.row[i:i + len(value)] == text.row[i]
-                        shared = len(shingles.intersection(text.value[i:i + len(value)][same].tolist())) / len(shingles)
-                        if shared >= min_containment:
-                            last = i + int(same.sum()) - 1 + SHINGLE_WORDS - 1
-                            matches.append((int(text.row[i]), name, -shared, int(text.start[i]), int(text.end[last])))
-                taken: dict[tuple[int, str], list] = {}
-                for row, name, lacking, start, end in sorted(matches, key=lambda m: (m[2], m[3])):
-                    held = taken.setdefault((row, name), [])
-                    if all(end <= a or start >= b for a, b, _ in held):
-                        held.append((start, end, -lacking))
-                rows = sorted((row, a, b, name, shared) for (row, name), held in taken.items() for a, b, shared in held)
+                taken: dict[int, list] = {}
+                for row, _, shared, start, end, name in sorted(set(_matches(text, sought, min_containment)), key=lambda m: (-m[1], -m[2], *m[3:])):
+                    held = taken.setdefault(row, [])
+                    if all(end < a or start > b for a, b, *_ in held):
+                        held.append((start, end, name, shared))
+                rows = sorted((row, int(text.start[a]), int(text.end[b]), name, shared) for row, held in taken.items() for a, b, name, shared in held)
                 if not rows:
                     continue
                 characters = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])

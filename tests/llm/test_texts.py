@@ -112,3 +112,11 @@ def test_notices_are_found_in_any_spelling(spark, odd_docs, no_docs):
     found = {(r.doc_id, r.license): texts[r.doc_id][r.start:r.end] for r in licenses.find_licenses(docs).collect()}
     assert found == {(0, "MIT"): "RELEASED under\nthe mit license", (3, "GPL-3.0"): texts[3][:-1]}
     assert licenses.find_licenses(odd_docs).count() == 0 and licenses.find_licenses(no_docs).count() == 0
+
+
+def test_sister_licenses_keep_their_names(spark):
+    free = "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    texts = {free.format("General", 2): "GPL-2.0", free.format("General", 3): "GPL-3.0", free.format("Affero General", 3): "AGPL-3.0", free.format("Lesser General", 3): "LGPL-3.0",
+             "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0"}
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert sorted((r.doc_id, r.license) for r in licenses.find_licenses(docs).collect()) == list(enumerate(texts.values()))
