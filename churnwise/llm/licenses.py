@@ -34,23 +34,42 @@ _PLAIN = np.array([ord(chr(b).lower()) if b < 128 and chr(b).isalnum() else b if
 _TELLING = re.compile(r"\[\[(.*?)\]\]")
 
 
-_SHORT = {
-    "MIT": [
-        "Released under the MIT License.",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation "
-        "files (the \"Software\"), to deal in the Software without restriction",
-    ],
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0."],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License "
-        "as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
-    ],
-    "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
-    "CC-BY-SA-4.0": ["This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
-}
+def _by_name() -> Iterator[tuple[str, str]]:
+    """Short notices that name a licence."""
+    named = {"Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License"], "BSL-1.0": ["Boost Software License, Version 1.0"],
+             "CC0-1.0": ["CC0 1.0 Universal", "Creative Commons CC0 License"], "EPL-1.0": ["Eclipse Public License v1.0", "Eclipse Public License 1.0"],
+             "EPL-2.0": ["Eclipse Public License v2.0", "Eclipse Public License 2.0", "Eclipse Public License v. 2.0"]}
+    for short, full, versions in (("GPL", "General", "1 2 3"), ("LGPL", "Lesser General", "2.1 3"), ("LGPL", "Library General", "2"), ("AGPL", "Affero General", "3")):
+        named.setdefault(short, []).append(f"GNU {full} Public License")
+        for v in versions.split():
+            name = f"{short}-{v}" if "." in v else f"{short}-{v}.0"
+            named[name] = [f"GNU {full} Public License{between}{v}{minor}" for between in (", version ", " v", " ") for minor in ("", ".0")] + [f"{short}v{v}", f"GNU {short} v{v}", f"{short} version {v}"]
+    for v in ("1.1", "2.0"):
+        named[f"MPL-{v}"] = [f"Mozilla Public License{between}{v}" for between in (", version ", ", v. ", " v", " ")]
+    for name, texts in named.items():
+        for text in texts:
+            yield from ((name, f"{opening} {text}]]") for opening in ("Licensed [[under the", "[[under the", "[[terms of the"))
+    for name in ("MIT", "BSD", "ISC"):
+        yield from ((name, f"{opening} the {name} License") for opening in ("Released under", "Licensed under", "under"))
+    for name in (*named, "MIT", "ISC", "0BSD", "BSD-2-Clause", "BSD-3-Clause", "Unlicense"):
+        yield "BSD" if name.startswith("BSD-") else name, f"SPDX-License-Identifier: [[{name}]]"
+
+
+def _creative_commons() -> Iterator[tuple[str, str]]:
+    parts = {"BY": "Attribution", "SA": "ShareAlike", "NC": "NonCommercial", "ND": "NoDerivatives"}
+    for code in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND"):
+        full = "-".join(parts[p] for p in code.split("-"))
+        yield f"CC-{code}", f"under the [[Creative Commons {full} License]]"
+        yield f"CC-{code}", f"under a [[Creative Commons {full} License]]"
+        for version, scope in (("4.0", "International"), ("3.0", "Unported"), ("2.5", "Generic"), ("2.0", "Generic")):
+            name = f"CC-{code}-{version}"
+            yield name, f"This work is licensed under a [[Creative Commons {full} {version}]] {scope} License."
+            yield name, f"[[Creative Commons {full} {version}]]"
+            yield name, f"Licensed under [[CC {code} {version}]]."
+            yield name, f"under [[CC {code} {version}]]"
+            yield name, f"SPDX-License-Identifier: [[{name}]]"
+        yield f"CC-{code}-4.0", ("By exercising the Licensed Rights (defined below), You accept and agree to be bound by the terms and conditions of this "
+                                 f"[[Creative Commons {full} 4.0 International Public License]]")
 
 
 def _gnu() -> Iterator[tuple[str, str]]:
@@ -68,6 +87,32 @@ def _gnu() -> Iterator[tuple[str, str]]:
     yield "LGPL-2.1", f"This License Agreement applies to any software library or other program {holder} or other authorized party saying it may be distributed under the terms of this [[Lesser General Public License]]"
 
 
+def _passages() -> Iterator[tuple[str, str]]:
+    """Customary notices, and a passage from the body of full texts."""
+    yield "MIT", ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation "
+                  "files (the \"Software\"), to deal in the Software without restriction")
+    yield "Apache-2.0", ("each Contributor hereby grants to You a perpetual, worldwide, non-exclusive, no-charge, royalty-free, irrevocable copyright license to "
+                         "reproduce, prepare Derivative Works of, publicly display, publicly perform, sublicense, and distribute the Work")
+    yield "BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"
+    for verb in ("and", "and/or"):
+        granted = f"Permission to use, copy, modify, {verb} distribute this software for any purpose with or without fee is hereby granted"
+        yield "ISC", f"{granted}, [[provided that the above copyright notice]] and this permission notice appear in all copies."
+        yield "0BSD", f"{granted}. [[THE SOFTWARE IS PROVIDED]] \"AS IS\""
+    yield "BSL-1.0", "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation covered by this license"
+    yield "MPL-1.1", "The contents of this file are subject to the [[Mozilla Public License Version 1.1]] (the \"License\"); you may not use this file except in compliance with the License."
+    yield "MPL-1.1", "The Initial Developer hereby grants You a world-wide, royalty-free, non-exclusive license, subject to third party intellectual property claims"
+    yield "MPL-2.0", "This Source Code Form is subject to the terms of the [[Mozilla Public License, v. 2.0]]."
+    yield "MPL-2.0", "Each Contributor hereby grants You a world-wide, royalty-free, non-exclusive license: under intellectual property rights (other than patent or trademark) Licensable by such Contributor"
+    for version in ("1.0", "2.0"):
+        yield f"EPL-{version}", f"This program and the accompanying materials are made available under the terms of the [[Eclipse Public License v{version}]]"
+        yield f"EPL-{version}", f"[[Eclipse Public License - v {version}]]"
+    yield "CC0-1.0", "has dedicated the work to the public domain by waiving all of his or her rights to the work worldwide under copyright law"
+    yield "CC0-1.0", "have dedicated all copyright and related and neighboring rights to this software to the public domain worldwide"
+    yield "CC0-1.0", "Affirmer hereby overtly, fully, permanently, irrevocably and unconditionally waives, abandons, and surrenders all of Affirmer's Copyright and Related Rights"
+    yield "Unlicense", "This is free and unencumbered software released into the public domain."
+    yield "All rights reserved", "All rights reserved."
+
+
 def _collected(*sources: Iterator[tuple[str, str]]) -> dict[str, list[str]]:
     notices: dict[str, list[str]] = {}
     for name, text in chain(*sources):
@@ -76,7 +121,7 @@ def _collected(*sources: Iterator[tuple[str, str]]) -> dict[str, list[str]]:
 
 
 #: Notices by licence.  Words in double square brackets tell it from its sisters and must stand in the text as they are.
-NOTICES = _collected(((name, text) for name, texts in _SHORT.items() if name != "GPL-3.0" for text in texts), _gnu())
+NOTICES = _collected(_by_name(), _creative_commons(), _gnu(), _passages())
 
 
 class _Shingles:

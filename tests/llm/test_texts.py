@@ -117,6 +117,14 @@ def test_notices_are_found_in_any_spelling(spark, odd_docs, no_docs):
 def test_sister_licenses_keep_their_names(spark):
     free = "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
     texts = {free.format("General", 2): "GPL-2.0", free.format("General", 3): "GPL-3.0", free.format("Affero General", 3): "AGPL-3.0", free.format("Lesser General", 3): "LGPL-3.0",
-             "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0"}
+             "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0", "This work is licensed under the GNU General Public License.": "GPL"}
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert sorted((r.doc_id, r.license) for r in licenses.find_licenses(docs).collect()) == list(enumerate(texts.values()))
+
+
+def test_common_licenses_and_short_notices(spark):
+    texts = {"Licensed under the MIT License": "MIT", "(c) 2020 X. All rights reserved.": "All rights reserved", "Licensed under CC BY 4.0.": "CC-BY-4.0", "SPDX-License-Identifier: ISC": "ISC",
+             "This is free and unencumbered software released into the public domain.": "Unlicense", "under the terms of the Eclipse Public License v2.0": "EPL-2.0",
+             "subject to the Mozilla Public License Version 1.1 (the \"License\"); under the Mozilla Public License Version 1.1": "MPL-1.1", "under the CC0 1.0 Universal": "CC0-1.0"}
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
     assert sorted((r.doc_id, r.license) for r in licenses.find_licenses(docs).collect()) == list(enumerate(texts.values()))
