@@ -128,3 +128,9 @@ def test_common_licenses_and_short_notices(spark):
              "subject to the Mozilla Public License Version 1.1 (the \"License\"); under the Mozilla Public License Version 1.1": "MPL-1.1", "under the CC0 1.0 Universal": "CC0-1.0"}
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
     assert sorted((r.doc_id, r.license) for r in licenses.find_licenses(docs).collect()) == list(enumerate(texts.values()))
+
+
+def test_a_cut_off_notice_is_found_wherever_its_row_stands(spark):
+    cut = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions"
+    docs = spark.createDataFrame([(1, cut), (2, "other words " * 50), (3, cut)], "doc_id long, text string").coalesce(1)
+    assert sorted((r.doc_id, r.license) for r in licenses.find_licenses(docs).collect()) == [(1, "BSD"), (3, "BSD")]
