@@ -7,8 +7,9 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from churnwise.llm import hard_negatives as mining
 from churnwise.llm import repeated_passages as removal
-from churnwise.llm import block_names, byte_bpe, language_id, licenses, packing, personal_data, quality, simhash, warc
+from churnwise.llm import alignment, block_names, byte_bpe, language_id, licenses, mixing, packing, personal_data, quality, simhash, warc
 from churnwise.sources.workspace import shared_root
 
 
@@ -103,3 +104,23 @@ def license_notices(spark: SparkSession, tables: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     """Every document without the passages of 200 bytes and more that occur elsewhere, as counts and a digest."""
     return removal.remove_repeated(documents(spark, tables))
+
+
+def hard_negatives(spark: SparkSession, tables: str) -> DataFrame:
+    """Hard negatives of every fiftieth vector against all vectors.
+
+    Every seventh vector first moves on to the next of the ten labels, so that near vectors of other labels are there to be found.
+    """
+    vectors = spark.read.parquet(f"{tables}/embeddings.parquet")
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return mining.hard_negatives(vectors.withColumn("label", moved), F.col("id") % 50 == 0)
+
+
+def token_alignment(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's tokens in a byte-level and a piece vocabulary, and how they correspond."""
+    return alignment.align(documents(spark, tables), tokenizer("byte_bpe_50k.json"), tokenizer("piece_bpe_32k.model"))
+
+
+def source_mix(spark: SparkSession, tables: str) -> DataFrame:
+    """How many words of every document a mix of all sources takes, with weights 5, 2 and 1 in turn."""
+    return mixing.mix(documents(spark, tables)).drop("source")
