@@ -1,114 +1,94 @@
 """The daily accuracy table, kept current as scores and outcomes stream in.
 
-Both tables stream in their stored order, unioned into one query so each
-micro-batch is handled in turn.  A batch appends its new distinct scores and
-its outcome records to two tables (one ``batch=<id>`` partition each,
-replaced on replay), works out which (model, day) keys it touches — days of
-its new scores, and days of earlier scores whose request got a new outcome
-record, however late — and recomputes exactly those keys from the stored
-scores and the settled outcomes.  The monitor table is small (models x days)
-and is written as a new version per batch, so a restart resumes from the
-checkpoint and the last complete version.
+Both tables stream in their stored order as events of one query, grouped by
+request.  The state store holds each request's scores and outcome records with
+the batch that brought them, so a micro-batch looks up only the requests that it
+touches.  What such a request counted before the batch is taken from its days
+and what it counts now is added, however late an outcome or correction comes.
+
+The monitor table holds counts per model and day.  Each batch writes its next
+version from the version before it, so a batch that is run again after a stop
+writes the same version again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwise.functions.scores import leave_probability, utc_date
-from churnwise.operators.monitoring import daily_accuracy
-from churnwise.operators.outcomes import settled_labels
+from churnwise.functions.scores import leave_probability, prediction_matches, utc_date
 from churnwise.plans import keyed_tables
-from churnwise.sources.sinks import folder_exists
 from churnwise.sources.workspace import Workspace
 from churnwise.streaming.sources import read_stream
 
 MONITOR = ("model_name", "score_date", "n_predictions", "accuracy", "alert")
-_UNION = (
-    "kind", "prediction_id", "request_id", "model_name", "scored_at", "score", "predicted",
-    "outcome_id", "actual", "recorded_at",
-)
-
-
-def _as_events(scores: DataFrame, outcomes: DataFrame) -> DataFrame:
-    s = scores.select(
-        F.lit("score").alias("kind"), "prediction_id", "request_id", "model_name", "scored_at",
-        leave_probability("probability").alias("score"), F.col("prediction").alias("predicted"),
-        F.lit(None).cast("bigint").alias("outcome_id"), F.lit(None).cast("int").alias("actual"),
-        F.lit(None).cast("timestamp").alias("recorded_at"),
-    )
-    o = outcomes.select(
-        F.lit("outcome").alias("kind"), F.lit(None).cast("bigint").alias("prediction_id"), "request_id",
-        F.lit(None).cast("string").alias("model_name"), F.lit(None).cast("timestamp").alias("scored_at"),
-        F.lit(None).cast("double").alias("score"), F.lit(None).cast("double").alias("predicted"),
-        "outcome_id", "actual", "recorded_at",
-    )
-    return s.select(*_UNION).unionByName(o.select(*_UNION))
+_KEY = ("model_name", "score_date")
+_SCORE = ("prediction_id", "model_name", "score_date", "predicted")
+_OUTCOME = ("recorded_at", "outcome_id", "actual")
 
 
-def _write_partition(df: DataFrame, path: str, batch_id: int) -> None:
-    (df.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path))
+def request_events(scores: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """(request_id, score, outcome): one successful score or one known outcome a row."""
+    s = (scores.filter(leave_probability("probability").isNotNull())
+         .select("request_id", "prediction_id", "model_name", utc_date("scored_at").alias("score_date"), F.col("prediction").alias("predicted"))
+         .select("request_id", F.struct(*_SCORE).alias("score")))
+    o = outcomes.filter(F.col("actual").isNotNull()).select("request_id", F.struct(*_OUTCOME).alias("outcome"))
+    return s.unionByName(o, allowMissingColumns=True)
 
 
-def _stored(spark: SparkSession, path: str, batch_id: int, schema: str, below: bool = False) -> DataFrame:
-    stored = f"{schema}, batch int"
-    if not folder_exists(spark, path):
-        return spark.createDataFrame([], stored)
-    spark.catalog.refreshByPath(path)
-    df = spark.read.schema(stored).parquet(path)
-    return df.filter(F.col("batch") < batch_id) if below else df.filter(F.col("batch") <= batch_id)
+def known_requests(events: DataFrame) -> DataFrame:
+    """Everything known of each request, each piece with the time of the batch that brought it, and the time of this batch."""
+    def pieces(kind: str) -> Column:
+        return F.collect_set(F.when(F.col(kind).isNotNull(), F.struct(F.col(kind).alias("of"), "arrived"))).alias(f"{kind}s")
 
+    known = events.withColumn("arrived", F.current_timestamp()).groupBy("request_id").agg(pieces("score"), pieces("outcome"))
+    return known.withColumn("now", F.current_timestamp())
 
-_SCORES = "prediction_id bigint, request_id bigint, model_name string, scored_at timestamp, predicted double"
-_RECORDS = "outcome_id bigint, request_id bigint, actual int, recorded_at timestamp"
 
+def daily_changes(requests: DataFrame) -> DataFrame:
+    """How this batch changes the counts of each model and day."""
+    def counted(sign: int, taken) -> Column:
+        def known(kind: str) -> Column:
+            return F.array_distinct(F.transform(F.filter(f"{kind}s", taken), lambda piece: piece["of"]))
+
+        label = F.array_max(known("outcome"))["actual"]
+        rows = F.transform(known("score"), lambda s: F.struct(
+            s["model_name"].alias("model_name"), s["score_date"].alias("score_date"), F.lit(sign).cast("long").alias("n_predictions"),
+            (sign * prediction_matches(s["predicted"], label)).cast("long").alias("n_correct")))
+        return F.when(label.isNotNull(), rows).otherwise(F.filter(rows, lambda _: F.lit(False)))
+
+    before = counted(-1, lambda piece: piece["arrived"] != F.col("now"))
+    after = counted(1, lambda piece: F.lit(True))
+    return _summed(requests.select(F.inline(F.concat(before, after))))
+
+
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*_KEY).agg(F.sum("n_predictions").alias("n_predictions"), F.sum("n_correct").alias("n_correct"))
 
-def update_monitor(spark: SparkSession, root: str, batch: DataFrame, batch_id: int, threshold: float = 0.80) -> None:
-    """Fold one micro-batch of events into the stored tables and the monitor."""
-    scores_path, records_path, monitor = f"{root}/scores", f"{root}/outcome_records", f"{root}/monitor"
-    new_scores = (
-        batch.filter((F.col("kind") == "score") & F.col("score").isNotNull())
-        .select("prediction_id", "request_id", "model_name", "scored_at", "predicted").distinct()
-    )
-    earlier = _stored(spark, scores_path, batch_id, _SCORES, below=True)
-    new_scores = new_scores.join(earlier.select("prediction_id"), "prediction_id", "left_anti")
-    _write_partition(new_scores, scores_path, batch_id)
-    new_records = batch.filter(F.col("kind") == "outcome").select("outcome_id", "request_id", "actual", "recorded_at")
-    _write_partition(new_records, records_path, batch_id)
-
-    scores = _stored(spark, scores_path, batch_id, _SCORES)
-    records = _stored(spark, records_path, batch_id, _RECORDS)
-    this_scores = scores.filter(F.col("batch") == batch_id)
-    touched = records.filter(F.col("batch") == batch_id).select("request_id").distinct()
-    keys = (
-        this_scores.select("model_name", utc_date("scored_at").alias("score_date"))
-        .unionByName(scores.join(touched, "request_id", "left_semi")
-                     .select("model_name", utc_date("scored_at").alias("score_date")))
-        .distinct()
-    )
-    affected = scores.withColumn("score_date", utc_date("scored_at")).join(keys, ["model_name", "score_date"], "left_semi")
-    pairs = affected.join(settled_labels(records), "request_id").select("model_name", "scored_at", "predicted", "label")
-    fresh = daily_accuracy(pairs, threshold).select(*MONITOR)
 
-    prev = keyed_tables.current_version(spark, monitor, below=batch_id + 1)
-    if prev is not None:
-        kept = spark.read.parquet(f"{monitor}/state/v={prev}").join(keys, ["model_name", "score_date"], "left_anti")
-        fresh = kept.select(*MONITOR).unionByName(fresh)
-    fresh.write.mode("overwrite").parquet(f"{monitor}/state/v={batch_id + 1}")
-    current = spark.read.parquet(f"{monitor}/state/v={batch_id + 1}")
-    _write_partition(current.filter("alert"), f"{root}/alerts", batch_id)
+def update_monitor(spark: SparkSession, root: str, requests: DataFrame, batch_id: int, threshold: float = 0.80) -> None:
+    """Write the next version of the monitor table and the alerts of this batch."""
+    monitor, version = f"{root}/monitor", batch_id + 1
+    counts = daily_changes(requests)
+    earlier = keyed_tables.current_version(spark, monitor, below=version)
+    if earlier is not None:
+        counts = spark.read.parquet(f"{monitor}/state/v={earlier}").select(*counts.columns).unionByName(counts)
+    accuracy = F.col("n_correct") / F.col("n_predictions")
+    # One row for each model and day.
+    current = _summed(counts).filter("n_predictions > 0").withColumn("accuracy", accuracy).withColumn("alert", F.col("accuracy") < threshold)
+    current.coalesce(1).write.mode("overwrite").parquet(f"{monitor}/state/v={version}")
+    (spark.read.parquet(f"{monitor}/state/v={version}").filter("alert").select(*MONITOR)
+     .write.mode("overwrite").parquet(f"{root}/alerts/batch={batch_id}"))
 
 
 def start_monitor_stream(spark: SparkSession, tables: str, root: str, checkpoint: str,
                          max_files_per_trigger: int | None = None, available_now: bool = True,
                          threshold: float = 0.80):
-    events = _as_events(
+    events = request_events(
         read_stream(spark, tables, "prediction_log", max_files_per_trigger),
         read_stream(spark, tables, "churn_outcomes", max_files_per_trigger),
     )
-    writer = events.writeStream.foreachBatch(
+    writer = known_requests(events).writeStream.outputMode("update").foreachBatch(
         lambda batch, batch_id: update_monitor(spark, root, batch, batch_id, threshold)
     ).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

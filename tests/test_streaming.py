@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 
 import pytest
@@ -72,9 +73,49 @@ def test_scoring_stream_keeps_requests_that_arrive_in_any_order(spark, sf001, tm
     assert sorted(streamed) == sorted(batch)
 
 
-def test_unreadable_stored_scores_are_an_error(spark, tmp_path):
-    folder = tmp_path / "scores" / "batch=0"
+def test_unreadable_stored_counts_are_an_error(spark, tmp_path):
+    folder = tmp_path / "monitor" / "state" / "v=1"
     folder.mkdir(parents=True)
+    (folder / "_SUCCESS").touch()
     (folder / "part-0.parquet").write_bytes(b"not a table: made up for the test")
     with pytest.raises(Exception):
-        AM._stored(spark, str(tmp_path / "scores"), 1, AM._SCORES).count()
+        AM.read_monitor(spark, str(tmp_path)).count()
+
+
+LOG = "prediction_id bigint, request_id bigint, customerID string, model_name string, run_id bigint, scored_at timestamp, probability array<double>, prediction double"
+OUTCOMES = "outcome_id bigint, request_id bigint, customerID string, actual int, observed_at timestamp, recorded_at timestamp, source string"
+
+
+def test_monitor_follows_late_outcomes_corrections_and_copies(spark, tmp_path):
+    """Made up for the test: each step brings a few rows, and the counts must be those of all rows so far."""
+    tables, root, ck = str(tmp_path / "tables"), str(tmp_path / "mon"), str(tmp_path / "ck")
+    first, second = dt.datetime(2026, 3, 1, 12), dt.datetime(2026, 3, 2, 12)
+
+    def score(i, request, day, leaves):
+        return (i, request, "c", "m", 1, day, None if leaves is None else [1.0 - leaves, float(leaves)], None if leaves is None else float(leaves))
+
+    def outcome(i, request, actual, hour):
+        return (i, request, "c", actual, first, dt.datetime(2026, 6, 1, hour), "crm")
+
+    steps = [
+        ([score(1, 1, first, 1), score(2, 2, first, 0), score(3, 3, second, 1)], [outcome(1, 1, 1, 5)], [(1, 1.0)]),
+        ([score(1, 1, first, 1), score(4, 4, second, None)], [outcome(2, 2, 1, 6), outcome(3, 4, 1, 6)], [(2, 0.5)]),
+        ([score(5, 2, second, 1)], [outcome(4, 1, 0, 7), outcome(5, 1, None, 8), outcome(6, 3, 1, 1)], [(2, 0.0), (2, 1.0)]),
+        ([score(6, 9, second, 1)], [outcome(7, 1, 1, 2)], [(2, 0.0), (2, 1.0)]),
+    ]
+    for log, outcomes, expected in steps:
+        _append(spark.createDataFrame(log, LOG), os.path.join(tables, "prediction_log.parquet"))
+        _append(spark.createDataFrame(outcomes, OUTCOMES), os.path.join(tables, "churn_outcomes.parquet"))
+        AM.start_monitor_stream(spark, tables, root, ck).awaitTermination()
+        rows = AM.read_monitor(spark, root).orderBy("score_date").collect()
+        assert [(r.n_predictions, r.accuracy) for r in rows] == expected
+        assert [r.alert for r in rows] == [a < 0.8 for _, a in expected]
+
+
+def test_a_repeated_batch_changes_nothing(spark, tmp_path):
+    events = spark.createDataFrame([(1, (1, "m", dt.date(2026, 3, 1), 1.0), None), (1, None, (dt.datetime(2026, 6, 1), 1, 1))],
+                                   "request_id bigint, score struct<prediction_id:bigint,model_name:string,score_date:date,predicted:double>, "
+                                   "outcome struct<recorded_at:timestamp,outcome_id:bigint,actual:int>")
+    for _ in range(2):
+        AM.update_monitor(spark, str(tmp_path), AM.known_requests(events), 0)
+        assert [(r.n_predictions, r.accuracy) for r in AM.read_monitor(spark, str(tmp_path)).collect()] == [(1, 1.0)]
