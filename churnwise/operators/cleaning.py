@@ -92,7 +92,7 @@ def cast_columns(df: DataFrame) -> DataFrame:
         if name not in df.columns:
             continue
         if kind == "double":
-            exprs[name] = number_trimmed(name)
+            exprs[name] = number_trimmed(name) if isinstance(df.schema[name].dataType, T.StringType) else F.col(name).cast("double")
         else:
             exprs[name] = F.col(name).try_cast(kind)
     return _replace(df, exprs)

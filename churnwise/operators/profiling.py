@@ -3,12 +3,13 @@ over one scan, whatever the number of columns."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnwise.config import ID_COLUMN, TARGET_COLUMN
 from churnwise.functions.text import number_without_whitespace
+from churnwise.operators.running import running_total
 
 
 def table_preview(df: DataFrame, id_col: str = ID_COLUMN, n: int = 5) -> DataFrame:
@@ -66,35 +67,34 @@ def numeric_summary(df: DataFrame, columns=("tenure", "MonthlyCharges", "TotalCh
     """Count, mean, sample deviation, min, quartiles and max per column.
 
     Quartiles are exact, linearly interpolated between neighbours (position
-    q * (n - 1) of the sorted values).  Spark's ``percentile`` keeps a
-    per-value count map, so its state is bounded by distinct values."""
-    aggs = []
-    for c in columns:
-        x = F.col(c).cast("double")
-        aggs += [
-            F.count(x).alias(f"{c}__count"),
-            F.avg(x).alias(f"{c}__mean"),
-            F.stddev_samp(x).alias(f"{c}__std"),
-            F.min(x).alias(f"{c}__min"),
-            F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"{c}__q"),
-            F.max(x).alias(f"{c}__max"),
-        ]
-    wide = df.agg(*aggs)
-    rows = F.array(*[
-        F.struct(
-            F.lit(c).alias("column_name"),
-            F.col(f"{c}__count").alias("count"),
-            F.col(f"{c}__mean").alias("mean"),
-            F.col(f"{c}__std").alias("std"),
-            F.col(f"{c}__min").alias("min"),
-            F.col(f"{c}__q")[0].alias("q25"),
-            F.col(f"{c}__q")[1].alias("median"),
-            F.col(f"{c}__q")[2].alias("q75"),
-            F.col(f"{c}__max").alias("max"),
-        )
-        for c in columns
-    ])
-    return wide.select(F.inline(rows))
+    q * (n - 1) of the sorted values)."""
+    values = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in columns])))
+    value = F.col("value")
+    moments = values.groupBy("column_name").agg(
+        F.count(value).alias("count"), F.avg(value).alias("mean"), F.stddev_samp(value).alias("std"), F.min(value).alias("min"), F.max(value).alias("max"))
+    quartiles = exact_quantiles(values.filter(value.isNotNull()), (0.25, 0.5, 0.75))
+    return moments.join(quartiles, "column_name", "left").select(
+        "column_name", "count", "mean", "std", "min", *[F.col("quantiles")[i].alias(q) for i, q in enumerate(("q25", "median", "q75"))], "max")
+
+
+def exact_quantiles(values: DataFrame, shares: tuple[float, ...]) -> DataFrame:
+    """(column_name, quantiles) of (column_name, value) rows.
+
+    Each distinct value is counted and told how many rows sort before it; the
+    values at the wanted ranks are picked out.  No task sees all values of a column."""
+    counts = running_total(values.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")), F.col("n"), ("value",), ("column_name",))
+    sizes = counts.groupBy("column_name").agg((F.sum("n") - 1).alias("last"))
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((F.col("before") <= rank) & (rank < F.col("before") + F.col("n")), F.col("value")))
+
+    def quantile(share: float) -> Column:
+        place = F.max(F.lit(share) * F.col("last"))
+        low, high = at(F.floor(F.lit(share) * F.col("last"))), at(F.ceil(F.lit(share) * F.col("last")))
+        return F.when(low == high, low).otherwise((F.ceil(place) - place) * low + (place - F.floor(place)) * high)
+
+    # One row for each column.
+    return counts.join(F.broadcast(sizes), "column_name").groupBy("column_name").agg(F.array(*map(quantile, shares)).alias("quantiles"))
 
 
 def approx_median(df: DataFrame, column: str = "TotalCharges", relative_error: float = 0.0001) -> DataFrame:

@@ -1,11 +1,14 @@
 import math
 import os
+import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from churnwise.operators import cleaning as C
 from churnwise.operators import profiling as P
+from churnwise.operators.running import running_total
 from churnwise.plans import cleaning as J
 from churnwise.sources.schemas import CUSTOMER_EXPORT
 from churnwise.sources.tables import SchemaMismatch, read_customer_export
@@ -37,6 +40,15 @@ def test_cast_ignores_outer_whitespace_only(spark):
     assert got == {"a": 12.3, "b": None}
 
 
+def test_only_decimal_numbers_are_numbers(spark):
+    """Made up for the test: text that a cast to double takes for a number, and numbers in unusual spellings."""
+    texts = {"12d": None, "1.5f": None, "0x1p3": None, "NaN": None, "Infinity": None, "-inf": None, ".": None, "1e": None,
+             "1e3": 1000.0, "-.5": -0.5, "+7.": 7.0, "12\n": 12.0}
+    df = _frame(spark, [_row(customerID=t, TotalCharges=t) for t in texts])
+    assert {r.customerID: r.TotalCharges for r in C.coerce_total_charges(df).collect()} == texts
+    assert {r.customerID: r.TotalCharges for r in C.cast_columns(df).collect()} == texts
+
+
 def test_fill_by_type_keeps_id_and_target(spark):
     df = _frame(spark, [_row(customerID="a", Churn=None, tenure=None, MonthlyCharges=float("nan"), gender=None,
                              Contract="")])
@@ -81,6 +93,31 @@ def test_numeric_summary_interpolates(spark):
     assert math.isclose(r.std, 1.2909944487358056)
 
 
+def test_quartiles_equal_those_of_all_sorted_values(spark):
+    chance = random.Random(8)
+    values = [chance.choice([None, 1.5, 1.5, float(chance.randrange(50)), chance.gauss(0, 9)]) for _ in range(777)]
+    df = spark.createDataFrame([(v, None if v is None else 3) for v in values], "a double, b int").repartition(5).withColumn("none", F.lit(None).cast("int"))
+    got = {r.column_name: r for r in P.numeric_summary(df, ("a", "b", "none")).collect()}
+    known = np.array([v for v in values if v is not None])
+    assert np.allclose([got["a"].q25, got["a"].median, got["a"].q75], np.quantile(known, (.25, .5, .75)))
+    assert (got["b"].q25, got["b"].median, got["b"].q75, got["b"]["count"]) == (3.0, 3.0, 3.0, len(known))
+    assert (got["none"]["count"], got["none"].median) == (0, None)
+
+
+def test_running_totals_equal_those_of_one_sorted_list(spark):
+    chance = random.Random(9)
+    rows = [(chance.choice(["big"] * 9 + ["b", None]), i, chance.randrange(5)) for i in range(3000)]
+    df = spark.createDataFrame(rows, "g string, k int, v int").repartition(6)
+    totals, expected = {}, set()
+    for g, k, v in sorted(rows, key=lambda r: r[1]):
+        expected.add((g, k, v, totals.get(g, 0)))
+        totals[g] = totals.get(g, 0) + v
+    assert {tuple(r) for r in running_total(df, F.col("v"), ("k",), ("g",)).collect()} == expected
+    ranks = running_total(df.select("k"), F.lit(1), ("k",)).collect()
+    assert all(r.before == r.k for r in ranks) and len(ranks) == 3000
+    assert running_total(df.limit(0), F.lit(1), ("k",)).count() == 0
+
+
 def test_preview_keeps_repeats(spark):
     df = _frame(spark, [_row(customerID=c) for c in ["b", "a", "a", "d", "c", "e", "f"]])
     r = P.table_preview(df).first()
