@@ -2,24 +2,33 @@
 
 Roles follow types: string columns are categorical, numbers are numeric; the
 id and target are neither.  Levels are counted in one grouped pass over all
-categorical columns at once (map-side combined), numbered by falling
-frequency with ties in code-point order, and handed to Spark ML's
-StringIndexerModel, OneHotEncoder, VectorAssembler and StandardScaler.
+categorical columns at once (map-side combined) and numbered by falling
+frequency with ties in code-point order.
+
+They grow with the data, so they stay a table: rows are encoded by joins with
+it and hold only their filled slots.  A saved model has its levels in itself,
+as its classifier has a weight for each; for it the same table becomes Spark
+ML's StringIndexerModel, OneHotEncoder, VectorAssembler and StandardScaler.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexerModel, VectorAssembler
+import uuid
+
+from pyspark.ml.feature import OneHotEncoder, StandardScaler, StandardScalerModel, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnwise.config import ID_COLUMN, NEGATIVE_LABEL, POSITIVE_LABEL, TARGET_COLUMN, SplitSettings
+from churnwise.operators.running import running_total
+from churnwise.sources.workspace import ensure_checkpoint_dir
 
 NUMERIC_TYPES = (T.IntegerType, T.LongType, T.FloatType, T.DoubleType)
 INDEX_SUFFIX = "__idx"
 VECTOR_SUFFIX = "__vec"
+AT_SUFFIX = "__at"
 RAW_FEATURES = "features_raw"
 FEATURES = "features"
 
@@ -51,22 +60,110 @@ def split_roles(df: DataFrame):
     return cats, nums
 
 
-def level_frequencies(df: DataFrame, categorical) -> DataFrame:
+def level_frequencies(df: DataFrame, categorical, **measures: Column) -> DataFrame:
     """(column_name, level, frequency, index) for every non-null level.
 
-    One unpivoting projection feeds one grouped count; the per-column window
-    that numbers levels runs over distinct levels only."""
+    One unpivoting projection feeds one grouped count.  ``measures`` are
+    conditions on the other columns; each adds a count of the rows that hold
+    the level and meet it."""
     pairs = F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("level")) for c in categorical
     ])
     counts = (
-        df.select(F.inline(pairs))
+        df.select(F.inline(pairs), *[condition.alias(name) for name, condition in measures.items()])
         .filter(F.col("level").isNotNull())
         .groupBy("column_name", "level")
-        .agg(F.count(F.lit(1)).alias("frequency"))
+        .agg(F.count(F.lit(1)).alias("frequency"), *[F.count_if(name).alias(name) for name in measures])
     )
-    order = Window.partitionBy("column_name").orderBy(F.col("frequency").desc(), F.col("level").asc())
-    return counts.withColumn("index", (F.row_number().over(order) - 1).cast("int"))
+    ranked = running_total(counts.withColumn("_falling", -F.col("frequency")), F.lit(1), ("_falling", "level"), ("column_name",), "index")
+    return ranked.drop("_falling").withColumn("index", F.col("index").cast("int"))
+
+
+#: Levels of a column are sent to every executor up to this size; beyond it, rows are shuffled to their levels.
+BROADCAST_BYTES = 32 << 20
+
+
+class LevelEncoding:
+    """The levels of a set of rows with their slots and spreads, and rows encoded by them.
+
+    Spreads are sample deviations over the rows that meet the condition
+    ``fitted`` and miss no number.  A slot without spread scales to 0, a missing
+    number stays NaN.  Columns in ``others`` are no features.
+    """
+
+    def __init__(self, rows: DataFrame, fitted: str = "true", others: tuple[str, ...] = ()):
+        ensure_checkpoint_dir(rows.sparkSession)
+        self.categorical, self.numeric = split_roles(rows.drop(*others))
+        numbers = F.array(*[F.col(c).cast("double") for c in self.numeric])
+        complete = F.expr(fitted) & F.forall(numbers, lambda x: x.isNotNull() & ~F.isnan(x))
+        spread = rows.filter(complete).agg(F.count(F.lit(1)).alias("n"), *[F.stddev_samp(c).alias(c) for c in self.numeric]).first()
+        n = float(spread["n"])
+        self._spreads = {c: spread[c] or 0.0 for c in self.numeric}
+        held = F.col("fitted").cast("double")
+        variance = held * (n - held) / (n * (n - 1)) if n > 1 else F.lit(0.0)
+        found = level_frequencies(rows, self.categorical, fitted=complete)
+        self.levels = found.withColumn("spread", F.sqrt(variance)).drop("fitted").checkpoint()
+        # One row for each column.
+        sizes = {r["column_name"]: r for r in self.levels.groupBy("column_name").agg(
+            F.count(F.lit(1)).alias("width"), F.sum(F.octet_length("level") + 64).alias("bytes")).collect()}
+        self.widths = {c: sizes[c]["width"] if c in sizes else 0 for c in self.categorical}
+        self._bytes = {c: sizes[c]["bytes"] if c in sizes else 0 for c in self.categorical}
+        self.first_slots, self.width = {}, len(self.numeric)
+        for c in self.categorical:
+            self.first_slots[c] = self.width
+            self.width += self.widths[c]
+
+    def slots(self) -> DataFrame:
+        """(slot, source_column, level, spread); numeric slots have a null level."""
+        spark = self.levels.sparkSession
+        numbers = spark.createDataFrame([(i, c, None, self._spreads[c]) for i, c in enumerate(self.numeric)], "slot int, source_column string, level string, spread double")
+        if not self.categorical:
+            return numbers
+        first = F.create_map(*[F.lit(x) for pair in self.first_slots.items() for x in pair])
+        return numbers.unionByName(self.levels.select((first[F.col("column_name")] + F.col("index")).alias("slot"), F.col("column_name").alias("source_column"), "level", "spread"))
+
+    def located(self, rows: DataFrame) -> DataFrame:
+        """rows with each categorical column's ``<column>__at``: index and spread of its level, null for null and unseen values."""
+        for c in self.categorical:
+            side = self.levels.filter(F.col("column_name") == c).select(F.col("level").alias("_level"), F.struct("index", "spread").alias(c + AT_SUFFIX))
+            rows = rows.join(F.broadcast(side) if self._bytes[c] <= BROADCAST_BYTES else side, F.col(c) == F.col("_level"), "left").drop("_level")
+        return rows
+
+    def positions(self, rows: DataFrame, id_col: str = ID_COLUMN) -> DataFrame:
+        """One row per row and categorical column: block width and the value's place in it, null for all zeros."""
+        return self.located(rows).select(id_col, F.inline(F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.lit(self.widths[c]).cast("int").alias("width"), F.col(c + AT_SUFFIX)["index"].alias("position"))
+            for c in self.categorical])))
+
+    def _number(self, c: str, scaled: bool) -> Column:
+        value = F.coalesce(F.col(c).cast("double"), F.lit(float("nan")))
+        return value * _factor(F.lit(self._spreads[c])) if scaled else value
+
+    def _filled(self, c: str, scaled: bool) -> Column:
+        return _factor(F.col(c + AT_SUFFIX)["spread"]) if scaled else F.lit(1.0)
+
+    def sparse(self, rows: DataFrame, keep, scaled: bool = True) -> DataFrame:
+        """``keep`` and ``features``: the filled slots of each row and their values, in the layout of a stored sparse vector."""
+        entries = [F.struct(F.lit(i).alias("slot"), self._number(c, scaled).alias("value")) for i, c in enumerate(self.numeric)]
+        entries += [F.struct((self.first_slots[c] + F.col(c + AT_SUFFIX)["index"]).alias("slot"), self._filled(c, scaled).alias("value")) for c in self.categorical]
+        filled = F.filter(F.array(*entries), lambda e: e["slot"].isNotNull() & (e["value"] != 0))
+        return self.located(rows).select(*keep, filled.alias("_filled")).select(*keep, F.struct(
+            F.lit(0).cast("tinyint").alias("type"), F.lit(self.width).cast("int").alias("size"),
+            F.col("_filled.slot").alias("indices"), F.col("_filled.value").alias("values")).alias(FEATURES))
+
+    def dense(self, rows: DataFrame, keep, scaled: bool = False) -> DataFrame:
+        """``keep`` and ``features``: an array with every slot, for readers that want them all."""
+        def block(c: str) -> Column:
+            at, none = F.col(c + AT_SUFFIX)["index"], F.lit(0.0)
+            held = F.concat(F.array_repeat(none, at), F.array(self._filled(c, scaled)), F.array_repeat(none, self.widths[c] - 1 - at))
+            return F.when(at.isNull(), F.array_repeat(none, self.widths[c])).otherwise(held)
+
+        numbers = F.array(*[self._number(c, scaled) for c in self.numeric])
+        return self.located(rows).select(*keep, F.concat(numbers, *map(block, self.categorical)).alias(FEATURES))
+
+
+def _factor(spread: Column) -> Column:
+    return F.when(spread > 0, 1.0 / spread).otherwise(0.0)
 
 
 class CategoryIndexer:
@@ -144,34 +241,37 @@ def fit_scaler(assembled: DataFrame):
     return scaler.fit(without_nan(assembled))
 
 
-def slot_names(indexer: CategoryIndexer, numeric, categorical):
-    """[(slot, source_column, level)]: numeric slots carry a null level."""
-    out = [(i, name, None) for i, name in enumerate(numeric)]
-    for column, labels in zip(categorical, indexer.labelsArray):
-        for level in labels:
-            out.append((len(out), column, level))
-    return out
+def scaler_model(spreads: list[float]) -> StandardScalerModel:
+    """A scaler with known deviations, one for each slot."""
+    from pyspark import SparkContext
+    sc = SparkContext._active_spark_context
+    jvm = sc._jvm
 
+    def vector(values):
+        array = sc._gateway.new_array(jvm.double, len(values))
+        for i, value in enumerate(values):
+            array[i] = value
+        return jvm.org.apache.spark.ml.linalg.Vectors.dense(array)
 
-def slot_frame(spark: SparkSession, indexer, numeric, categorical) -> DataFrame:
-    return spark.createDataFrame(slot_names(indexer, numeric, categorical),
-                                 "slot int, source_column string, level string")
+    java_model = jvm.org.apache.spark.ml.feature.StandardScalerModel(
+        "scaler_" + uuid.uuid4().hex[:12], vector(spreads), vector([0.0] * len(spreads)))
+    return StandardScalerModel(java_model).setInputCol(RAW_FEATURES).setOutputCol(FEATURES)
 
 
-def one_hot_positions(indexed: DataFrame, indexer: CategoryIndexer, categorical,
-                      id_col: str = ID_COLUMN) -> DataFrame:
-    """One row per input row and categorical column: block width k and the
-    value's position, null for the all-zeros (null or unseen) bucket."""
-    widths = dict(zip(categorical, (len(l) for l in indexer.labelsArray)))
-    items = F.array(*[
-        F.struct(
-            F.lit(c).alias("column_name"),
-            F.lit(widths[c]).cast("int").alias("width"),
-            F.when(F.col(c + INDEX_SUFFIX) < widths[c], F.col(c + INDEX_SUFFIX).cast("int")).alias("position"),
-        )
-        for c in categorical
-    ])
-    return indexed.select(id_col, F.inline(items))
+def preparation_stages(slots: DataFrame, rows: DataFrame) -> list:
+    """The stages that give enriched rows the features of a slot table, for use in a saved model.
+
+    Labels and deviations become model state here: the classifier that follows
+    has a weight or a split point for each slot as well.  Of ``rows`` only the
+    schema is used."""
+    found = slots.orderBy("slot").collect()
+    categorical, numeric = split_roles(rows)
+    labels = {c: [] for c in categorical}
+    for r in found[len(numeric):]:
+        labels[r["source_column"]].append(r["level"])
+    indexer = CategoryIndexer(categorical, labels)
+    one_hot_model = fit_one_hot(indexer.transform(rows.limit(0)), categorical)
+    return [*indexer.stages, one_hot_model, assembler(numeric, categorical), scaler_model([r["spread"] for r in found])]
 
 
 def encode_label(df: DataFrame, target: str = TARGET_COLUMN, positive: str = POSITIVE_LABEL,
@@ -196,6 +296,21 @@ def assign_split(df: DataFrame, settings: SplitSettings = SplitSettings(), colum
     return df.withColumn("split", F.when(u < settings.train_ratio, "train").otherwise("test"))
 
 
+def assign_stratified_split(df: DataFrame, settings: SplitSettings = SplitSettings(), columns=None) -> DataFrame:
+    """'train' or 'test' with the train share exact to one row within each label.
+
+    Rows get places in a random order of their label that depends on their
+    content only, and the first ``train_ratio`` of them are 'train'.  Rows equal
+    in ``columns`` take neighbouring places."""
+    cols = list(columns or df.columns)
+    drawn = df.withColumn("_draw", F.xxhash64(F.lit(settings.seed), F.lit("stratified"), *[F.col(c) for c in cols]))
+    placed = running_total(drawn, F.lit(1), ("_draw", *cols), ("label",), "_place")
+    # One row for each label.
+    sizes = df.groupBy(F.col("label").alias("_label")).agg(F.round(F.count(F.lit(1)) * settings.train_ratio).alias("_train"))
+    split = F.when(F.col("_place") < F.col("_train"), "train").otherwise("test")
+    return placed.join(F.broadcast(sizes), F.col("label").eqNullSafe(F.col("_label"))).withColumn("split", split).select(*df.columns, "split")
+
+
 def assign_folds(df: DataFrame, folds: int, seed: int, columns) -> DataFrame:
     u = uniform_draw(list(columns), seed, "fold")
     return df.withColumn("fold", F.least(F.floor(u * folds), F.lit(folds - 1)).cast("int"))

@@ -47,8 +47,10 @@ class FiniteFeatures(Transformer, DefaultParamsReadable, DefaultParamsWritable):
     fitted, scored and counted like all others.  The stored feature tables keep NaN."""
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        finite = F.transform(vector_to_array("features"), lambda x: F.nanvl(x, F.lit(0.0)))
-        return dataset.withColumn("features", array_to_vector(finite))
+        slots = vector_to_array("features")
+        finite = array_to_vector(F.transform(slots, lambda x: F.nanvl(x, F.lit(0.0))))
+        # Other vectors stay as they are, which keeps sparse ones sparse.
+        return dataset.withColumn("features", F.when(F.exists(slots, F.isnan), finite).otherwise(F.col("features")))
 
 
 def _is_text(df: DataFrame, name: str) -> bool:

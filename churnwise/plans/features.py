@@ -15,7 +15,7 @@ from churnwise.operators.preparation import CustomerPreparer
 from churnwise.plans.cleaning import CLEANED_EXPORT_SQL as _CLEANED_SQL
 from churnwise.plans.cleaning import cleaned_export, stored_cleaned
 from churnwise.sources import sinks
-from churnwise.sources.workspace import Workspace
+from churnwise.sources.workspace import Workspace, ensure_checkpoint_dir
 
 # DuckDB statement of the derived features over cleaned rows (a view "cleaned").
 DERIVED_FEATURES_SQL = """
@@ -111,47 +111,35 @@ def string_index(spark: SparkSession, tables: str) -> DataFrame:
     return E.level_frequencies(df, cats)
 
 
-class Encoding:
-    """Fitted encoders over a set of enriched rows (levels over all of them)."""
-
-    def __init__(self, rows: DataFrame):
-        self.categorical, self.numeric = E.split_roles(rows)
-        self.levels = E.level_frequencies(rows, self.categorical)
-        self.indexer = E.fit_indexer(self.levels, self.categorical)
-        indexed = self.indexer.transform(rows)
-        self.one_hot = E.fit_one_hot(indexed, self.categorical)
-        self.assembler = E.assembler(self.numeric, self.categorical)
-
-    def assemble(self, rows: DataFrame) -> DataFrame:
-        return self.assembler.transform(self.one_hot.transform(self.indexer.transform(rows)))
+def _all_rows_encoding(spark, tables):
+    rows = _kept(derived_features(spark, tables))
+    return rows, E.LevelEncoding(rows)
 
 
-def _all_rows_encoding(spark, tables):
-    rows = derived_features(spark, tables)
-    return rows, Encoding(rows)
+def _kept(rows: DataFrame) -> DataFrame:
+    """rows computed once: spreads, levels and encoding each go over all of them."""
+    ensure_checkpoint_dir(rows.sparkSession)
+    return rows.checkpoint()
 
 
 def one_hot(spark: SparkSession, tables: str) -> DataFrame:
     rows, enc = _all_rows_encoding(spark, tables)
-    return E.one_hot_positions(enc.indexer.transform(rows), enc.indexer, enc.categorical)
+    return enc.positions(rows)
 
 
 def assemble_features(spark: SparkSession, tables: str) -> DataFrame:
     rows, enc = _all_rows_encoding(spark, tables)
-    out = enc.assemble(rows)
-    return out.select(ID_COLUMN, vector_to_array(E.RAW_FEATURES).alias("features"))
+    return enc.dense(rows, (ID_COLUMN,))
 
 
 def standard_scale(spark: SparkSession, tables: str) -> DataFrame:
     rows, enc = _all_rows_encoding(spark, tables)
-    assembled = enc.assemble(rows)
-    scaled = E.fit_scaler(assembled).transform(assembled)
-    return scaled.select(ID_COLUMN, vector_to_array(E.FEATURES).alias("scaled"))
+    return enc.dense(rows, (ID_COLUMN,), scaled=True).withColumnRenamed("features", "scaled")
 
 
 def feature_names(spark: SparkSession, tables: str) -> DataFrame:
     _, enc = _all_rows_encoding(spark, tables)
-    return E.slot_frame(spark, enc.indexer, enc.numeric, enc.categorical)
+    return enc.slots().drop("spread")
 
 
 # ---- labels and splits ------------------------------------------------------------
@@ -170,6 +158,14 @@ def train_test_split(spark: SparkSession, tables: str) -> DataFrame:
     return labelled_rows(cleaned_export(spark, tables)).select(ID_COLUMN, "label", "split")
 
 
+def stratified_split(spark: SparkSession, tables: str, settings: SplitSettings = SplitSettings()) -> DataFrame:
+    """Labelled customers in train and test with the same share of leavers in both."""
+    labelled = E.encode_label(cleaned_export(spark, tables)).filter(F.col("label").isNotNull())
+    # A row's content goes into the draw; only its digest travels through the sort.
+    rows = labelled.select(ID_COLUMN, "label", F.xxhash64(*EXPORT_COLUMNS).alias("content"))
+    return E.assign_stratified_split(rows, settings).select(ID_COLUMN, "label", "split")
+
+
 def split_summary(spark: SparkSession, tables: str) -> DataFrame:
     return E.split_summary(labelled_rows(cleaned_export(spark, tables)))
 
@@ -178,26 +174,26 @@ def split_summary(spark: SparkSession, tables: str) -> DataFrame:
 
 def build_feature_tables(spark: SparkSession, tables: str, settings: SplitSettings = SplitSettings()) -> DataFrame:
     """Labelled cleaned rows to scaled feature vectors, split into train and
-    test.  Writes the feature tables (partitioned by split, vectors as
-    arrays), the fitted preparation and the slot names; returns the stored
-    feature rows."""
+    test.  Writes the feature tables (partitioned by split, filled slots only)
+    and the slots with their names and spreads; returns the stored feature rows."""
     ws = Workspace(spark, tables)
-    enc, preparation, scaled = fit_preparation(labelled_rows(stored_cleaned(spark, tables), settings))
-    preparation.write().overwrite().save(ws.preparation)
-    sinks.write_and_read(spark, E.slot_frame(spark, enc.indexer, enc.numeric, enc.categorical), ws.slot_names)
-    sinks.write_feature_table(scaled, ws.features)
+    slots, features = encoded_rows(labelled_rows(stored_cleaned(spark, tables), settings))
+    sinks.write_and_read(spark, slots, ws.slot_names)
+    sinks.write_feature_table(features, ws.features)
     return sinks.read_feature_table(spark, ws.features, FEATURE_COLUMNS, as_vectors=False)
 
 
-def fit_preparation(rows: DataFrame) -> tuple[Encoding, PipelineModel, DataFrame]:
-    """Encoders and scales learned from labelled rows with their split, the
-    pipeline that applies them, and the feature rows it gives."""
-    prepared = _enrich_keep(rows)
-    enc = Encoding(prepared.drop("label", "split"))
-    assembled = enc.assemble(prepared)
-    scaler = E.fit_scaler(assembled.filter(F.col("split") == "train"))
-    preparation = PipelineModel([CustomerPreparer(), *enc.indexer.stages, enc.one_hot, enc.assembler, scaler])
-    return enc, preparation, scaler.transform(assembled).select(*FEATURE_COLUMNS)
+def encoded_rows(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The slots learned from labelled rows with their split (levels over all of
+    them, spreads over the train rows), and the feature rows they give."""
+    prepared = _kept(_enrich_keep(rows))
+    enc = E.LevelEncoding(prepared, "split = 'train'", others=("label", "split"))
+    return enc.slots(), enc.sparse(prepared, (ID_COLUMN, "split", "label", TARGET_COLUMN)).select(*FEATURE_COLUMNS)
+
+
+def preparation_of(slots: DataFrame, rows: DataFrame) -> PipelineModel:
+    """The pipeline that gives customer rows, cleaned or not, the features of a slot table."""
+    return PipelineModel([CustomerPreparer(), *E.preparation_stages(slots, enriched(rows))])
 
 
 def _enrich_keep(rows: DataFrame) -> DataFrame:
@@ -208,7 +204,7 @@ def _enrich_keep(rows: DataFrame) -> DataFrame:
 def stored_feature_tables(spark: SparkSession, tables: str) -> None:
     """Build the feature tables unless this workspace already holds them."""
     ws = Workspace(spark, tables)
-    if not (sinks.exists(spark, ws.features) and sinks.exists(spark, ws.preparation)):
+    if not (sinks.exists(spark, ws.features) and sinks.exists(spark, ws.slot_names)):
         build_feature_tables(spark, tables)
 
 
@@ -220,8 +216,8 @@ def read_features(spark: SparkSession, tables: str, split: str | None = None) ->
 
 
 def feature_table_roundtrip(spark: SparkSession, tables: str) -> DataFrame:
-    """Write the feature tables, read them back as vectors, and return them
-    with the vectors as arrays again, slot order and NaN kept."""
+    """Write the feature tables, read them back as vectors, and return these
+    as arrays, slot order and NaN kept."""
     build_feature_tables(spark, tables)
     back = sinks.read_feature_table(spark, Workspace(spark, tables).features, FEATURE_COLUMNS)
     return back.select(*[vector_to_array(c).alias(c) if c == "features" else c for c in FEATURE_COLUMNS])

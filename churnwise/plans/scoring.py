@@ -112,24 +112,30 @@ _COMPLETED = ("request_id", "customerID", *PROFILE_COLUMNS)
 # ---- requests -----------------------------------------------------------------------
 
 def validate_and_quarantine_requests(spark: SparkSession, tables: str) -> DataFrame:
-    """Check each distinct request; write the valid ones to the scoring input
-    table and the failing ones, with their reason, to the quarantine table."""
-    ws = Workspace(spark, tables)
+    """Check each distinct request and write it once: the valid ones are the
+    scoring input, the failing ones, with their reason, the quarantine."""
     checked = RQ.validate_requests(read_scoring_requests(spark, tables))
-    stored = sinks.write_and_read(spark, checked, ws.path("checked_requests"))
-    stored.filter("is_valid").drop("reason", "is_valid").write.mode("overwrite").parquet(ws.scoring_input)
-    stored.filter(~F.col("is_valid")).drop("is_valid").write.mode("overwrite").parquet(ws.quarantine)
-    return stored.select("request_id", "customerID", "channel", "reason", "is_valid")
+    sinks.write_split(checked, Workspace(spark, tables).checked_requests, "is_valid")
+    return checked_requests(spark, tables).select("request_id", "customerID", "channel", "reason", "is_valid")
+
+
+def checked_requests(spark: SparkSession, tables: str) -> DataFrame:
+    """The stored requests with ``reason`` and ``is_valid``; a filter on
+    ``is_valid`` reads only the files of the scoring input or of the quarantine."""
+    path = Workspace(spark, tables).checked_requests
+    return sinks.read_split(spark, path, RQ.validate_requests(read_scoring_requests(spark, tables)).schema)
 
 
 def complete_profiles(spark: SparkSession, tables: str) -> DataFrame:
-    rows = RQ.distinct_requests(read_scoring_requests(spark, tables))
-    return RQ.complete_profiles(rows).select(*_COMPLETED)
+    rows = RQ.complete_profiles(read_scoring_requests(spark, tables))
+    return RQ.distinct_requests(rows.select(*_COMPLETED))
 
 
-def valid_completed_requests(spark: SparkSession, tables: str) -> DataFrame:
-    checked = RQ.validate_requests(read_scoring_requests(spark, tables))
-    return RQ.complete_profiles(checked.filter("is_valid").drop("reason", "is_valid"))
+def valid_completed_requests(spark: SparkSession, tables: str, channel: str | None = None) -> DataFrame:
+    """Valid requests, of one channel or of all, with full profiles.  Copies are
+    equal in every column, so rows are chosen before copies are dropped."""
+    rows = read_scoring_requests(spark, tables).filter(RQ.failure_reason().isNull())
+    return RQ.complete_profiles(RQ.distinct_requests(rows if channel is None else rows.filter(F.col("channel") == channel)))
 
 
 def latest_profile_upsert(spark: SparkSession, tables: str) -> DataFrame:
@@ -197,7 +203,7 @@ def batch_score_requests(spark: SparkSession, tables: str) -> DataFrame:
     the earlier one.  Invalid requests go to the quarantine table."""
     ws = Workspace(spark, tables)
     validate_and_quarantine_requests(spark, tables)
-    rows = RQ.complete_profiles(spark.read.parquet(ws.scoring_input))
+    rows = RQ.complete_profiles(checked_requests(spark, tables).filter("is_valid").drop("reason", "is_valid"))
     name, model = chosen_model(spark, tables)
     scored = SC.score_rows(model, rows, name, keep=("request_id", "customerID"))
     out = scored.select("request_id", "customerID", "model_name", "ChurnProbability", "PredictedChurn", "risk_tier")
@@ -207,7 +213,7 @@ def batch_score_requests(spark: SparkSession, tables: str) -> DataFrame:
 def score_typed_profiles(spark: SparkSession, tables: str) -> DataFrame:
     """Score typed-in partial profiles: probability, tier and the number of
     recommended retention actions (three at a probability of one half)."""
-    rows = valid_completed_requests(spark, tables).filter(F.col("channel") == "interactive")
+    rows = valid_completed_requests(spark, tables, channel="interactive")
     name, model = chosen_model(spark, tables)
     scored = SC.score_rows(model, rows, name, keep=("request_id",))
     return scored.select(

@@ -20,7 +20,7 @@ from churnwise.config import MODEL_ORDER, ModelSettings
 from churnwise.operators import training as TR
 from churnwise.operators.preparation import FiniteFeatures
 from churnwise.plans.cleaning import stored_cleaned
-from churnwise.plans.features import labelled_rows, read_features
+from churnwise.plans.features import labelled_rows, preparation_of, read_features, stored_feature_tables
 from churnwise.sources.models import load_model, save_model
 from churnwise.sources.sinks import exists
 from churnwise.sources.workspace import Workspace, ensure_checkpoint_dir
@@ -74,7 +74,9 @@ def stored_input(spark: SparkSession, tables: str) -> TrainingInput:
 
 
 def preparation(spark: SparkSession, tables: str) -> PipelineModel:
-    return PipelineModel.load(Workspace(spark, tables).preparation)
+    """The data preparation that gives the stored feature tables."""
+    stored_feature_tables(spark, tables)
+    return preparation_of(spark.read.parquet(Workspace(spark, tables).slot_names), stored_cleaned(spark, tables))
 
 
 def fit_one(spark: SparkSession, tables: str, name: str, data: TrainingInput,

@@ -6,8 +6,10 @@ read-back returns the stored table, so later stages start from short lineage.
 
 from __future__ import annotations
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -36,30 +38,39 @@ def write_and_read(spark: SparkSession, df: DataFrame, path: str, partition_by=N
     return out
 
 
+def write_split(df: DataFrame, path: str, flag: str) -> None:
+    """One write that keeps the rows with a true and with a false ``flag`` in folders of their own."""
+    df.write.mode("overwrite").partitionBy(flag).parquet(path)
+    df.sparkSession.catalog.refreshByPath(path)
+
+
+def read_split(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a table written by ``write_split``; one without rows has no files, so the schema is declared."""
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
+
+
 def write_report(df: DataFrame, path: str) -> None:
     """Reports are small aggregates; stored as JSON for people to read."""
     df.write.mode("overwrite").json(path)
 
 
-def write_feature_table(df: DataFrame, path: str, vector_cols=("features",),
-                        partition_by=("split",)) -> None:
-    """Vectors become arrays of doubles; the table is partitioned by split."""
-    out = df.select(*[
-        vector_to_array(c, "float64").alias(c) if c in vector_cols else c for c in df.columns
-    ])
-    out.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-    out.sparkSession.catalog.refreshByPath(path)
+def write_feature_table(df: DataFrame, path: str, partition_by=("split",)) -> None:
+    """Feature rows with vectors in sparse layout: arrays of the filled slots
+    and their values, so the stored size follows what a row holds and not how
+    many slots there are.  The table is partitioned by split."""
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    df.sparkSession.catalog.refreshByPath(path)
 
 
-def read_feature_table(spark: SparkSession, path: str, columns, vector_cols=("features",),
-                       as_vectors: bool = True) -> DataFrame:
-    """Read a feature table (cached file listings of the path are dropped
-    first, so a table replaced in this session is read afresh)."""
+def read_feature_table(spark: SparkSession, path: str, columns, vector_col: str = "features", as_vectors: bool = True) -> DataFrame:
+    """Read a feature table with its vectors restored, or as arrays of all
+    slots (cached file listings of the path are dropped first, so a table
+    replaced in this session is read afresh)."""
     spark.catalog.refreshByPath(path)
-    df = spark.read.parquet(path).select(*columns)
-    if not as_vectors:
-        return df
-    return df.select(*[array_to_vector(c).alias(c) if c in vector_cols else c for c in columns])
+    stored = spark.read.parquet(path).schema
+    schema = StructType([StructField(f.name, VectorUDT() if f.name == vector_col else f.dataType) for f in stored])
+    df = spark.read.schema(schema).parquet(path).select(*columns)
+    return df if as_vectors else df.withColumn(vector_col, vector_to_array(vector_col))
 
 
 # CSV options that keep text exactly: no whitespace trimming, quoted empty

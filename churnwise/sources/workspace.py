@@ -82,10 +82,6 @@ class Workspace:
     def features(self) -> str:
         return self.path("features")
 
-    @property
-    def preparation(self) -> str:
-        return self.path("preparation")
-
     @property
     def slot_names(self) -> str:
         return self.path("slot_names")
@@ -104,10 +100,14 @@ class Workspace:
     def predictions(self) -> str:
         return self.path("predictions")
 
+    @property
+    def checked_requests(self) -> str:
+        return self.path("checked_requests")
+
     @property
     def scoring_input(self) -> str:
-        return self.path("scoring_input")
+        return f"{self.checked_requests}/is_valid=true"
 
     @property
     def quarantine(self) -> str:
-        return self.path("quarantine")
+        return f"{self.checked_requests}/is_valid=false"

@@ -85,6 +85,27 @@ def test_split_is_deterministic_under_repartition(spark):
     assert abs(share - 0.8) <= 4 * math.sqrt(0.16 / len(a))
 
 
+def test_stratified_split_is_exact_within_each_label(spark, sf001):
+    rows = [(f"c{i}", 1.0 if i % 17 == 0 else 0.0) for i in range(3001)] + [("twin", 1.0)] * 7 + [("only", 2.0)]
+    df = spark.createDataFrame(rows, "customerID string, label double")
+    first, again = (sorted(map(tuple, E.assign_stratified_split(d).collect())) for d in (df, df.repartition(11)))
+    assert first == again and [r[:2] for r in first] == sorted(rows)
+    for label in (0.0, 1.0, 2.0):
+        of = [split for _, l, split in first if l == label]
+        assert abs(of.count("train") - 0.8 * len(of)) < 1
+    stored = FT.stratified_split(spark, sf001)
+    shares = {r.split: r.s for r in stored.groupBy("split").agg(F.avg("label").alias("s")).collect()}
+    assert abs(shares["train"] - shares["test"]) < 0.01
+    assert sorted(r.customerID for r in stored.collect()) == sorted(r.customerID for r in FT.train_test_split(spark, sf001).collect())
+
+
+def test_split_summary_counts_the_split(spark, sf001):
+    rows = FT.train_test_split(spark, sf001).collect()
+    for r in FT.split_summary(spark, sf001).collect():
+        labels = [x.label for x in rows if x.split == r.split]
+        assert r.rows == len(labels) and math.isclose(r.churn_pct, 100 * sum(labels) / len(labels))
+
+
 def test_derived_and_levels_match_duckdb(spark, sf01):
     assert_same(FT.derived_features(spark, sf01), sf01, FT.DERIVED_FEATURES_ON_EXPORT_SQL)
     assert_same(FT.string_index(spark, sf01), sf01, FT.LEVEL_INDEX_ON_EXPORT_SQL)
@@ -146,6 +167,36 @@ def test_vectors_and_scaling_match_brute_force(spark, sf001):
     assert np.allclose(np.array(sorted(map(tuple, scaled))), ours, equal_nan=True)
 
 
+def test_saved_preparation_gives_the_stored_features(spark, sf001):
+    """Rows encoded by joins and by the stages of a saved model, and their storage."""
+    import numpy as np
+    from churnwise.plans.cleaning import stored_cleaned
+    from churnwise.plans.training import preparation
+    from churnwise.sources.workspace import Workspace
+
+    stored = FT.read_features(spark, sf001)
+    rows = FT.labelled_rows(stored_cleaned(spark, sf001))
+    width = 11 + E.level_frequencies(FT.enriched(rows), FT.CATEGORICAL).count()
+    assert {r.n for r in stored.select(F.size(vector_to_array("features")).alias("n")).distinct().collect()} == {width}
+    raw = spark.read.parquet(Workspace(spark, sf001).features).select("features.*")
+    assert raw.filter(F.size("indices") > 27).count() == 0 and raw.filter("exists(values, v -> v = 0)").count() == 0
+
+    def listed(df):
+        return sorted((r.customerID, r.Churn, *r.f) for r in df.select("customerID", "Churn", F.transform(vector_to_array("features"), lambda x: F.nanvl(x, F.lit(-99.0))).alias("f")).collect())
+
+    ours, theirs = listed(stored), listed(preparation(spark, sf001).transform(rows))
+    assert [r[:2] for r in ours] == [r[:2] for r in theirs]
+    assert np.allclose(np.array([r[2:] for r in ours]), np.array([r[2:] for r in theirs]), rtol=1e-9)
+
+
+def test_levels_too_large_to_broadcast_are_joined(spark, monkeypatch):
+    monkeypatch.setattr(E, "BROADCAST_BYTES", 0)
+    rows = spark.createDataFrame([("a", "x", 1.0), ("b", "y", 2.0), ("c", "x", None), ("d", None, 4.0)], "customerID string, kind string, size double")
+    out = {r.customerID: r.features for r in E.LevelEncoding(rows).dense(rows, ("customerID",)).collect()}
+    assert out["a"] == [1.0, 1.0, 0.0] and out["b"] == [2.0, 0.0, 1.0] and out["d"] == [4.0, 0.0, 0.0]
+    assert math.isnan(out["c"][0]) and out["c"][1:] == [1.0, 0.0]
+
+
 def test_one_hot_positions_follow_levels(spark, sf001):
     levels = {(r.column_name, r.level): r["index"] for r in FT.string_index(spark, sf001).collect()}
     widths = {}
