@@ -10,6 +10,7 @@ from churnwise.functions.ordering import latest_key
 from churnwise.functions.scores import prediction_matches, utc_date
 from churnwise.operators import metrics as M
 from churnwise.operators.encoding import encode_label
+from churnwise.operators.intervals import difference_intervals
 from churnwise.operators.outcomes import logged_scores, settled_labels
 from churnwise.plans.evaluation import PAIRS_SQL, pairs
 from churnwise.plans.features import derived_features
@@ -89,9 +90,9 @@ def channel_score_mix(spark: SparkSession, tables: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_scores"), F.avg("score").alias("mean_probability"))
 
 
-def champion_challenger(spark: SparkSession, tables: str) -> DataFrame:
-    """Every two deployed models on the requests both scored: how often each was
-    right, and their exact ROC areas there.
+def shared_requests(spark: SparkSession, tables: str) -> DataFrame:
+    """Every two deployed models on the requests both scored: the outcome, both
+    scores, and which of them was right.
 
     A model's latest score of a request counts.  A request has one such row for
     each model, so pairing them grows with the models, not with the rows."""
@@ -104,15 +105,21 @@ def champion_challenger(spark: SparkSession, tables: str) -> DataFrame:
         return latest.select("request_id", F.col("model_name").alias(f"model_{name}"), F.col("label").alias(f"label_{name}"),
                              F.col("score").alias(f"score_{name}"), hit.alias(f"right_{name}"))
 
+    return side("a").join(side("b"), "request_id").filter("model_a < model_b").withColumnRenamed("label_a", "label").drop("label_b")
+
+
+def champion_challenger(spark: SparkSession, tables: str) -> DataFrame:
+    """Every two deployed models on the requests both scored: how often each was
+    right, and their exact ROC areas there."""
     models = ("model_a", "model_b")
-    shared = side("a").join(side("b"), "request_id").filter("model_a < model_b")
+    shared = shared_requests(spark, tables)
     counts = shared.groupBy(*models).agg(
         F.count(F.lit(1)).alias("n_shared"),
         F.count_if(F.expr("right_a and right_b")).alias("both_right"),
         F.count_if(F.expr("right_a and not right_b")).alias("only_a_right"),
         F.count_if(F.expr("right_b and not right_a")).alias("only_b_right"),
         F.count_if(F.expr("not right_a and not right_b")).alias("both_wrong"))
-    scored = shared.select(*models, F.col("label_a").alias("label"), F.explode(F.create_map(
+    scored = shared.select(*models, "label", F.explode(F.create_map(
         F.lit("a"), F.col("score_a"), F.lit("b"), F.col("score_b"))).alias("side", "score"))
     by = (*models, "side")
     areas = M.area_columns(M.score_points(scored, by), by).groupBy(*models).agg(
@@ -120,6 +127,12 @@ def champion_challenger(spark: SparkSession, tables: str) -> DataFrame:
     return counts.join(areas, list(models))
 
 
+def model_difference_intervals(spark: SparkSession, tables: str) -> DataFrame:
+    """Differences in accuracy and ROC area of every two deployed models, and
+    whether they are more than chance."""
+    return difference_intervals(shared_requests(spark, tables))
+
+
 def model_metrics_drift(spark: SparkSession, tables: str) -> DataFrame:
     """Daily accuracy and exact ROC area of each deployed model by week (UTC,
     from Monday), and their change from the week before."""

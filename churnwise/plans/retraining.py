@@ -11,7 +11,7 @@ from churnwise.operators.cleaning import trim_text_columns
 from churnwise.plans.cleaning import stored_cleaned
 from churnwise.plans.comparisons import outcome_training_rows
 from churnwise.plans.features import FEATURE_COLUMNS, encoded_rows, labelled_rows, preparation_of
-from churnwise.plans.training import TrainingInput, estimator, save_and_record
+from churnwise.plans.training import RETRAINING, TrainingInput, estimator, save_and_record
 from churnwise.sources import sinks
 from churnwise.sources.workspace import Workspace
 
@@ -33,7 +33,7 @@ def retrain_on_outcomes(spark: SparkSession, tables: str, settings: ModelSetting
     data = TrainingInput(sinks.read_feature_table(spark, ws.path("retraining_features"), FEATURE_COLUMNS), TR.positive_weight(rows))
     try:
         fits = [TR.timed_fit(name, estimator(name, settings), data.train) for name in MODEL_ORDER]
-        records = save_and_record(spark, tables, data, fits, preparation_of(slots, rows))
+        records = save_and_record(spark, tables, data, fits, preparation_of(slots, rows), RETRAINING)
     finally:
         data.release()
     return records.select("model_name", F.lit(counts["export_rows"]).cast("long").alias("export_rows"),

@@ -1,8 +1,10 @@
 """Training jobs: fit the three churn models on the stored feature tables,
 save each with its fitted data preparation, and keep a runs table.
 
-Models live in the workspace under their names; the runs table is appended
-to, never rewritten, so the scoring job can pick the best recorded run.
+Models live in the workspace under the job that made them and their names, so
+a report on one job's models is the same whatever ran since; scoring uses the
+models saved last.  The runs table is appended to, never rewritten, so the
+scoring job can pick the best recorded run.
 """
 
 from __future__ import annotations
@@ -22,9 +24,12 @@ from churnwise.operators.preparation import FiniteFeatures
 from churnwise.plans.cleaning import stored_cleaned
 from churnwise.plans.features import labelled_rows, preparation_of, read_features, stored_feature_tables
 from churnwise.sources.models import load_model, save_model
-from churnwise.sources.sinks import exists
+from churnwise.sources.sinks import saved_at
 from churnwise.sources.workspace import Workspace, ensure_checkpoint_dir
 
+#: Jobs that save models: with the given settings, with tuned ones, and on scored customers too.
+TRAINING, TUNING, RETRAINING = JOBS = ("training", "tuning", "retraining")
+
 RUNS_SCHEMA = T.StructType([
     T.StructField("run_id", T.LongType()),
     T.StructField("model_name", T.StringType()),
@@ -110,17 +115,17 @@ def _train_and_record(spark, tables, settings, names) -> DataFrame:
 
 
 def save_and_record(spark: SparkSession, tables: str, data: TrainingInput, fits: list[TR.Fit],
-                    prep: PipelineModel | None = None) -> DataFrame:
+                    prep: PipelineModel | None = None, job: str = TRAINING) -> DataFrame:
     """Save each fitted model with its data preparation (by default that of the
-    stored feature tables), replacing the earlier one of its name, append one
-    record per model to the runs table, and return these records."""
+    stored feature tables), replacing the job's earlier one of its name, append
+    one record per model to the runs table, and return these records."""
     ws = Workspace(spark, tables)
     prep = prep or preparation(spark, tables)
     quality = {r["model_name"]: r for r in holdout(fits, data).collect()}
     base = time.time_ns() // 1000
     rows = []
     for i, fit in enumerate(fits):
-        save_model(PipelineModel([*prep.stages, FiniteFeatures(), fit.model]), ws.model(fit.name))
+        save_model(PipelineModel([*prep.stages, FiniteFeatures(), fit.model]), ws.model(fit.name, job))
         q = quality[fit.name]
         rows.append((base + i, fit.name, fit.started_at, float(fit.seconds),
                      q["accuracy"], q["auc"], data.train_rows, "succeeded"))
@@ -140,22 +145,25 @@ def runs_table(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.schema(RUNS_SCHEMA).parquet(Workspace(spark, tables).runs)
 
 
-def ensure_trained(spark: SparkSession, tables: str) -> None:
-    """Train and save the three models unless this workspace holds them."""
-    ws = Workspace(spark, tables)
-    if not (exists(spark, ws.runs) and all(exists(spark, ws.model(n)) for n in MODEL_ORDER)):
-        _train_and_record(spark, tables, ModelSettings(), MODEL_ORDER)
+def ensure_trained(spark: SparkSession, tables: str, job: str | None = None, names=MODEL_ORDER) -> None:
+    """Train and save those of the models that this workspace does not hold yet,
+    from the given job or from any.  They become the latest ones."""
+    missing = [name for name in names if saved_model_path(spark, tables, name, job) is None]
+    if missing:
+        _train_and_record(spark, tables, ModelSettings(), missing)
+
 
+def saved_model_path(spark: SparkSession, tables: str, name: str, job: str | None = None) -> str | None:
+    """Where a job saved a model; without a job, where the latest one of the name is."""
+    paths = [Workspace(spark, tables).model(name, j) for j in ([job] if job else JOBS)]
+    saved = [(at, path) for path in paths if (at := saved_at(spark, path)) is not None]
+    return max(saved)[1] if saved else None
 
-def saved_models(spark: SparkSession, tables: str, names=MODEL_ORDER) -> dict:
+
+def saved_models(spark: SparkSession, tables: str, names=MODEL_ORDER, job: str | None = None) -> dict:
     """{name: PipelineModel} for the names with a saved model; others skipped."""
-    ws = Workspace(spark, tables)
-    out = {}
-    for name in names:
-        model = load_model(spark, ws.model(name))
-        if model is not None:
-            out[name] = model
-    return out
+    paths = {name: saved_model_path(spark, tables, name, job) for name in names}
+    return {name: load_model(spark, path) for name, path in paths.items() if path}
 
 
 def test_customers(spark: SparkSession, tables: str) -> DataFrame:

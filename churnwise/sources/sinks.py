@@ -20,6 +20,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p.suffix("/_SUCCESS")) or fs.exists(p.suffix("/metadata")))
 
 
+def saved_at(spark: SparkSession, model_path: str) -> int | None:
+    """When a model was saved at model_path, or None."""
+    if not exists(spark, model_path):
+        return None
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{model_path}/metadata")
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).getModificationTime()
+
+
 def folder_exists(spark: SparkSession, path: str) -> bool:
     """Whether anything was ever written below path, complete or not."""
     p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

@@ -86,8 +86,8 @@ class Workspace:
     def slot_names(self) -> str:
         return self.path("slot_names")
 
-    def model(self, name: str) -> str:
-        return self.path("models", name)
+    def model(self, name: str, job: str) -> str:
+        return self.path("models", job, name)
 
     @property
     def runs(self) -> str:

@@ -89,13 +89,15 @@ def test_csv_keeps_nulls_apart_from_empty_text(spark, tmp_path):
 def test_retraining_uses_export_and_outcomes(spark, trained):
     from churnwise.plans.comparisons import outcome_training_rows
     from churnwise.plans.features import encode_label
-    from churnwise.plans.model_reports import feature_importance
+    from churnwise.plans.model_reports import feature_importance, holdout_eval
     before = training.runs_table(spark, trained).count()
+    reports = [sorted(map(tuple, job(spark, trained).collect())) for job in (holdout_eval, feature_importance)]
     rows = retraining.retrain_on_outcomes(spark, trained, SMALL).collect()
     assert {r.model_name for r in rows} == set(training.MODEL_ORDER)
     assert {r.outcome_rows for r in rows} == {outcome_training_rows(spark, trained).count()}
     assert {r.export_rows for r in rows} == {encode_label(spark, trained).filter("label is not null").count()}
     assert all(r.auc >= 0.7 for r in rows)
     assert training.runs_table(spark, trained).count() == before + 3
-    # Names of importances come from the retrained model's own preparation.
-    assert feature_importance(spark, trained).filter("source_column is null").isEmpty()
+    # Scoring goes on with the new models; reports on the training job stay as they were.
+    assert "/retraining/" in training.saved_model_path(spark, trained, "random_forest")
+    assert [sorted(map(tuple, job(spark, trained).collect())) for job in (holdout_eval, feature_importance)] == reports
