@@ -201,8 +201,12 @@ def clean_customer_export(spark: SparkSession, tables: str) -> DataFrame:
     cleaned rows read back from storage, so later stages start from a short
     lineage.
     """
-    ws = Workspace(spark, tables)
-    raw = C.require_target(raw_export(spark, tables))
+    return clean_and_store(spark, raw_export(spark, tables), Workspace(spark, tables))
+
+
+def clean_and_store(spark: SparkSession, raw: DataFrame, ws: Workspace) -> DataFrame:
+    """Clean raw customer rows from any source into a workspace, with all reports."""
+    raw = C.require_target(raw)
     sinks.write_report(P.table_preview(raw), ws.report("preview"))
     sinks.write_report(P.class_distribution(raw), ws.report("class_distribution"))
     sinks.write_report(P.missing_report(raw), ws.report("missing_values"))

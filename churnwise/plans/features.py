@@ -177,10 +177,15 @@ def build_feature_tables(spark: SparkSession, tables: str, settings: SplitSettin
     test.  Writes the feature tables (partitioned by split, filled slots only)
     and the slots with their names and spreads; returns the stored feature rows."""
     ws = Workspace(spark, tables)
-    slots, features = encoded_rows(labelled_rows(stored_cleaned(spark, tables), settings))
+    store_features(spark, labelled_rows(stored_cleaned(spark, tables), settings), ws)
+    return sinks.read_feature_table(spark, ws.features, FEATURE_COLUMNS, as_vectors=False)
+
+
+def store_features(spark: SparkSession, rows: DataFrame, ws: Workspace) -> None:
+    """Write the slots and the feature rows of labelled rows with their split."""
+    slots, features = encoded_rows(rows)
     sinks.write_and_read(spark, slots, ws.slot_names)
     sinks.write_feature_table(features, ws.features)
-    return sinks.read_feature_table(spark, ws.features, FEATURE_COLUMNS, as_vectors=False)
 
 
 def encoded_rows(rows: DataFrame) -> tuple[DataFrame, DataFrame]:

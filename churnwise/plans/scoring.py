@@ -6,10 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwise.config import ACTION_THRESHOLD, PROFILE_COLUMNS, RETENTION_ACTIONS
+from churnwise.config import ACTION_THRESHOLD, MODEL_ORDER, PROFILE_COLUMNS, RETENTION_ACTIONS
 from churnwise.operators import requests as RQ
 from churnwise.operators import scoring as SC
-from churnwise.plans.training import ensure_trained, runs_table, saved_models
+from churnwise.plans.training import ensure_trained, runs_table, saved_model_path, saved_models
 from churnwise.sources import sinks
 from churnwise.sources.tables import read_model_registry, read_prediction_log, read_scoring_requests
 from churnwise.sources.workspace import Workspace
@@ -189,7 +189,8 @@ def retention_call_list(spark: SparkSession, tables: str) -> DataFrame:
 def chosen_model(spark: SparkSession, tables: str, metric: str = "auc"):
     """(name, PipelineModel) of the best run recorded by this workspace's
     training, training first when nothing is recorded."""
-    ensure_trained(spark, tables)
+    if not any(saved_model_path(spark, tables, name) for name in MODEL_ORDER):
+        ensure_trained(spark, tables)
     best = SC.best_model(runs_table(spark, tables), metric).first()
     if best is None:
         raise RuntimeError("no recorded training run has a metric to rank by")

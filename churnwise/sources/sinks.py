@@ -107,9 +107,12 @@ def csv_header(spark: SparkSession, path: str) -> list[str]:
     return spark.read.options(**_CSV_TEXT).csv(path).columns
 
 
-def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema, multi_line: bool = True) -> DataFrame:
     """CSV with a header and a declared schema; a value that does not fit its
-    column is an error, not a null."""
+    column is an error, not a null.
+
+    With ``multi_line`` values may hold line breaks, and one task reads each
+    file.  Without it, large files are read in parts by many tasks."""
     spark.catalog.refreshByPath(path)
     # A mark for nulls that no text holds: with the usual one, "", Spark reads quoted empty strings as nulls too.
-    return spark.read.options(**_CSV_TEXT).option("nullValue", "\x01").option("mode", "FAILFAST").schema(schema).csv(path)
+    return spark.read.options(**_CSV_TEXT).option("multiLine", multi_line).option("nullValue", "\x01").option("mode", "FAILFAST").schema(schema).csv(path)
