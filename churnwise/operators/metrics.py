@@ -10,7 +10,7 @@ so a model with billions of distinct scores still spreads over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnwise.config import MODEL_ORDER, CampaignEconomics
@@ -188,15 +188,15 @@ def roc_curve(points: DataFrame, by=BY) -> DataFrame:
     """(fpr, tpr) per distinct score, plus the origin with a null threshold;
     keys holding one label only get no rows."""
     both = points.filter((F.col("P") > 0) & (F.col("N") > 0))
-    curve = both.select(
-        *by, F.col("score").alias("threshold"),
-        (F.col("fp") / F.col("N")).alias("fpr"), (F.col("tp") / F.col("P")).alias("tpr"),
-    )
-    origin = both.select(*by).distinct().select(
-        *by, F.lit(None).cast("double").alias("threshold"),
-        F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr"),
-    )
-    return curve.unionByName(origin)
+
+    def point(threshold: Column, fpr: Column, tpr: Column) -> Column:
+        return F.struct(threshold.alias("threshold"), fpr.alias("fpr"), tpr.alias("tpr"))
+
+    own = point(F.col("score"), F.col("fp") / F.col("N"), F.col("tp") / F.col("P"))
+    # The highest score of a key brings the origin along.
+    highest = (F.col("tp") == F.col("pos")) & (F.col("fp") == F.col("neg"))
+    origin = point(F.lit(None).cast("double"), F.lit(0.0), F.lit(0.0))
+    return both.select(*by, F.inline(F.when(highest, F.array(origin, own)).otherwise(F.array(own))))
 
 
 def pr_curve(points: DataFrame, by=BY) -> DataFrame:

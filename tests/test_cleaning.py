@@ -104,6 +104,13 @@ def test_quartiles_equal_those_of_all_sorted_values(spark):
     assert (got["none"]["count"], got["none"].median) == (0, None)
 
 
+def test_approx_median_is_near_the_middle_rank(spark):
+    texts = [str(v / 4) for v in range(4001)] + ["n/a", " ", None]
+    df = _frame(spark, [_row(customerID=str(i), TotalCharges=t) for i, t in enumerate(texts)]).repartition(4)
+    assert abs(P.approx_median(df).first()["median"] - 500) <= 1
+    assert P.approx_median(df.limit(0)).first()["median"] is None
+
+
 def test_running_totals_equal_those_of_one_sorted_list(spark):
     chance = random.Random(9)
     rows = [(chance.choice(["big"] * 9 + ["b", None]), i, chance.randrange(5)) for i in range(3000)]
