@@ -13,6 +13,7 @@ full copy always shares all.
 from __future__ import annotations
 
 import re
+from bisect import bisect
 from collections.abc import Iterator
 from itertools import chain
 
@@ -223,9 +224,11 @@ def find_licenses(docs: DataFrame, notices: dict[str, list[str]] = NOTICES, id_c
                 text = _Shingles(data, offsets)
                 taken: dict[int, list] = {}
                 for row, _, shared, start, end, name in sorted(set(_matches(text, sought, min_containment)), key=lambda m: (-m[1], -m[2], *m[3:])):
+                    # Taken stretches are sorted and apart, so only the two beside a match can overlap it.
                     held = taken.setdefault(row, [])
-                    if all(end < a or start > b for a, b, *_ in held):
-                        held.append((start, end, name, shared))
+                    i = bisect(held, (start,))
+                    if (i == 0 or held[i - 1][1] < start) and (i == len(held) or end < held[i][0]):
+                        held.insert(i, (start, end, name, shared))
                 rows = sorted((row, int(text.start[a]), int(text.end[b]), name, shared) for row, held in taken.items() for a, b, name, shared in held)
                 if not rows:
                     continue

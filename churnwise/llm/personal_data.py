@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 CONTEXT_CHARS = 40
 MIN_SCORE = 0.5
+#: Elements of an array that are gone through in one piece.
+PIECE = 256
 _LOCAL = "[A-Za-z0-9._%+-]"
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _ALNUM = "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -87,6 +89,32 @@ KINDS = (
 )
 
 
+def _running(values: Column, zero: Column, add) -> Column:
+    """For each value, what ``add`` makes of all values before it, beginning with ``zero``.
+
+    ``add`` is associative and ``zero`` changes nothing.  An array that grows is
+    copied at each step, so long ones are gone through in pieces, each from the
+    total of those before it.
+    """
+
+    def bound(value: Column, use) -> Column:
+        # As the only element of an array, a value is computed once for all its uses.
+        return F.transform(F.array(value), use)[0]
+
+    def walk(items: Column, start: Column, value_of=lambda item: item) -> Column:
+        totals = F.aggregate(items, F.array(start), lambda done, item: F.concat(done, F.array(add(F.element_at(done, -1), value_of(item)))))
+        return bound(totals, lambda all: F.slice(all, 1, F.size(all) - 1))
+
+    def total(piece: Column) -> Column:
+        return F.aggregate(piece, zero, add)
+
+    def cut(values: Column) -> Column:
+        last = F.floor(F.greatest(F.size(values) - 1, F.lit(0)) / PIECE).cast("int")
+        return F.transform(F.sequence(F.lit(0), last), lambda i: F.slice(values, i * PIECE + 1, F.lit(PIECE)))
+
+    return F.flatten(bound(bound(values, cut), lambda pieces: F.zip_with(pieces, walk(pieces, zero, total), lambda piece, start: walk(piece, start))))
+
+
 def _in_context(gaps: Column, context: str) -> Column:
     """For each match between the gaps, whether a context word stands within CONTEXT_CHARS before or after it.
 
@@ -95,18 +123,13 @@ def _in_context(gaps: Column, context: str) -> Column:
     """
 
     def walk(gaps: Column, nearest: object) -> Column:
-        def step(done: Column, gap: Column) -> Column:
-            named = F.lower(nearest(gap, F.lit(CONTEXT_CHARS))).rlike(context)
-            return F.struct((named | (done["last"] & (F.length(gap) <= CONTEXT_CHARS))).alias("last"),
-                            F.concat(done["all"], F.array(done["last"])).alias("all"))
-
-        begin = F.struct(F.lit(False).alias("last"), F.expr("cast(array() as array<boolean>)").alias("all"))
-        # Each step files the answer of the one before, so the first is no match's and the last is still open.
-        return F.aggregate(gaps, begin, step, lambda done: F.concat(done["all"], F.array(done["last"])))
+        # A gap with a word says yes, a long one without says no, and a short one leaves it to the gap before.
+        says = F.transform(gaps, lambda gap: F.when(F.lower(nearest(gap, F.lit(CONTEXT_CHARS))).rlike(context), True).when(F.length(gap) > CONTEXT_CHARS, False))
+        return _running(says, F.lit(None).cast("boolean"), lambda earlier, later: F.coalesce(later, earlier))
 
     before = F.slice(walk(gaps, F.right), 2, F.size(gaps) - 1)
-    after = F.slice(F.reverse(walk(F.reverse(gaps), F.left)), 2, F.size(gaps) - 1)
-    return F.zip_with(before, after, lambda a, b: a | b)
+    after = F.slice(F.reverse(walk(F.reverse(gaps), F.left)), 1, F.size(gaps) - 1)
+    return F.zip_with(before, after, lambda a, b: F.coalesce(a, F.lit(False)) | F.coalesce(b, F.lit(False)))
 
 
 def _spans(text: Column, matches: Column, kind: Kind, rank: int) -> Column:
@@ -115,21 +138,24 @@ def _spans(text: Column, matches: Column, kind: Kind, rank: int) -> Column:
     Places follow from the lengths of the matches and of the text between them.
     """
 
-    def step(done: Column, x: Column) -> Column:
-        start, first = done["at"] + F.length(x["gap"]), done["byte"] + F.octet_length(x["gap"])
-        end, last = start + F.length(x["value"]), first + F.octet_length(x["value"])
-        score = F.when(x["near"], F.lit(kind.context_score)).otherwise(F.lit(kind.score))
-        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), F.lit(kind.name).alias("kind"), end.alias("end"),
-                        first.alias("first_byte"), last.alias("last_byte"), score.alias("score"))
-        good = x["value"].isNotNull() & kind.check(x["value"]) & (score >= MIN_SCORE)
-        spans = F.when(good, F.concat(done["spans"], F.array(span))).otherwise(done["spans"])
-        return F.struct(end.alias("at"), last.alias("byte"), spans.alias("spans"))
+    def lengths(gap: Column, value: Column) -> Column:
+        return F.struct((F.length(gap) + F.coalesce(F.length(value), F.lit(0))).alias("at"), (F.octet_length(gap) + F.coalesce(F.octet_length(value), F.lit(0))).alias("byte"))
 
-    begin = F.struct(F.lit(0).alias("at"), F.lit(0).alias("byte"), F.expr(f"cast(array() as {SPANS})").alias("spans"))
+    def add(a: Column, b: Column) -> Column:
+        return F.struct((a["at"] + b["at"]).alias("at"), (a["byte"] + b["byte"]).alias("byte"))
+
+    def score(x: Column) -> Column:
+        return F.when(x["near"], F.lit(kind.context_score)).otherwise(F.lit(kind.score))
+
+    def span(x: Column) -> Column:
+        start, first = x["before"]["at"] + F.length(x["gap"]), x["before"]["byte"] + F.octet_length(x["gap"])
+        return F.struct(start.alias("start"), F.lit(rank).alias("rank"), F.lit(kind.name).alias("kind"), (start + F.length(x["value"])).alias("end"),
+                        first.alias("first_byte"), (first + F.octet_length(x["value"])).alias("last_byte"), score(x).alias("score"))
 
     def confirmed(gaps: Column) -> Column:
-        found = F.arrays_zip(gaps.alias("gap"), matches.alias("value"), _in_context(gaps, kind.context).alias("near"))
-        return F.aggregate(found, begin, step, lambda done: done["spans"])
+        before = _running(F.zip_with(gaps, matches, lengths), F.struct(F.lit(0).alias("at"), F.lit(0).alias("byte")), add)
+        found = F.arrays_zip(gaps.alias("gap"), matches.alias("value"), _in_context(gaps, kind.context).alias("near"), before.alias("before"))
+        return F.transform(F.filter(found, lambda x: x["value"].isNotNull() & (score(x) >= MIN_SCORE) & kind.check(x["value"])), span)
 
     # As the only element of an array, the split text is computed once for all its uses.
     spans = F.transform(F.array(F.split(text, kind.pattern, -1)), confirmed)[0]
@@ -155,21 +181,17 @@ def mask(text: Column, spans: Column) -> Column:
 
     Of spans that overlap, the one that begins first is named and all are covered.
     """
-    body = text.cast("binary")
-
-    def step(done: Column, s: Column) -> Column:
-        between = F.substring(body, done["byte"] + 1, s["first_byte"] - done["byte"]).cast("string")
-        fresh = F.concat(done["parts"], F.array(between, F.concat(F.lit("<"), s["kind"], F.lit(">"))))
-        return F.struct(F.greatest(done["byte"], s["last_byte"]).alias("byte"),
-                        F.when(s["first_byte"] >= done["byte"], fresh).otherwise(done["parts"]).alias("parts"))
+    ends = F.transform(spans, lambda s: s["last_byte"])
 
-    begin = F.struct(F.lit(0).alias("byte"), F.expr("cast(array() as array<string>)").alias("parts"))
+    def covered(body: Column) -> Column:
+        def part(s: Column, done: Column) -> Column:
+            between = F.substring(body, done + 1, s["first_byte"] - done).cast("string")
+            return F.when(s["first_byte"] >= done, F.concat(between, F.lit("<"), s["kind"], F.lit(">"))).otherwise("")
 
-    def join(done: Column) -> Column:
-        rest = F.substring(body, done["byte"] + 1, F.octet_length(body)).cast("string")
-        return F.concat(F.array_join(done["parts"], ""), rest)
+        parts = F.zip_with(spans, _running(ends, F.lit(0), lambda a, b: F.greatest(a, b)), part)
+        return F.concat(F.array_join(parts, ""), F.substring(body, F.array_max(ends) + 1, F.octet_length(body)).cast("string"))
 
-    return F.when(F.size(spans) > 0, F.aggregate(spans, begin, step, join)).otherwise(text)
+    return F.when(F.size(spans) > 0, F.transform(F.array(text.cast("binary")), covered)[0]).otherwise(text)
 
 
 def mask_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:

@@ -134,3 +134,22 @@ def test_a_cut_off_notice_is_found_wherever_its_row_stands(spark):
     cut = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions"
     docs = spark.createDataFrame([(1, cut), (2, "other words " * 50), (3, cut)], "doc_id long, text string").coalesce(1)
     assert sorted((r.doc_id, r.license) for r in licenses.find_licenses(docs).collect()) == [(1, "BSD"), (3, "BSD")]
+
+
+def test_long_lists_of_addresses_take_time_in_proportion(spark):
+    # Made-up addresses: one text with 100,000 of them.
+    lines = [f"user{i}@example.org é" for i in range(100_000)]
+    docs = spark.createDataFrame([(1, "\n".join(lines))], "doc_id long, text string")
+    spans, = personal_data.find_personal_data(docs).select("spans.start", "spans.end").collect()
+    starts = [0]
+    for line in lines[:-1]:
+        starts.append(starts[-1] + len(line) + 1)
+    assert spans.start == starts and spans.end == [s + len(line) - 2 for s, line in zip(starts, lines)]
+    assert personal_data.mask_personal_data(docs).first().text == "\n".join(["<email> é"] * len(lines))
+
+
+def test_a_text_of_many_notices_takes_time_in_proportion(spark):
+    line = "All rights reserved.\n"
+    docs = spark.createDataFrame([(1, line * 50_000)], "doc_id long, text string")
+    found = licenses.find_licenses(docs).select("start").collect()
+    assert sorted(r.start for r in found) == list(range(0, len(line) * 50_000, len(line)))
