@@ -37,7 +37,7 @@ _TELLING = re.compile(r"\[\[(.*?)\]\]")
 
 def _by_name() -> Iterator[tuple[str, str]]:
     """Short notices that name a licence."""
-    named = {"Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License"], "BSL-1.0": ["Boost Software License, Version 1.0"],
+    named = {"GFDL": ["GNU Free Documentation License"], "Artistic-2.0": ["Artistic License 2.0", "Artistic License, Version 2.0"], "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License"], "BSL-1.0": ["Boost Software License, Version 1.0"],
              "CC0-1.0": ["CC0 1.0 Universal", "Creative Commons CC0 License"], "EPL-1.0": ["Eclipse Public License v1.0", "Eclipse Public License 1.0"],
              "EPL-2.0": ["Eclipse Public License v2.0", "Eclipse Public License 2.0", "Eclipse Public License v. 2.0"]}
     for short, full, versions in (("GPL", "General", "1 2 3"), ("LGPL", "Lesser General", "2.1 3"), ("LGPL", "Library General", "2"), ("AGPL", "Affero General", "3")):
@@ -50,9 +50,9 @@ def _by_name() -> Iterator[tuple[str, str]]:
     for name, texts in named.items():
         for text in texts:
             yield from ((name, f"{opening} {text}]]") for opening in ("Licensed [[under the", "[[under the", "[[terms of the"))
-    for name in ("MIT", "BSD", "ISC"):
-        yield from ((name, f"{opening} the {name} License") for opening in ("Released under", "Licensed under", "under"))
-    for name in (*named, "MIT", "ISC", "0BSD", "BSD-2-Clause", "BSD-3-Clause", "Unlicense"):
+    for name, text in (("MIT", "MIT"), ("BSD", "BSD"), ("BSD", "BSD 2-Clause"), ("BSD", "BSD 3-Clause"), ("BSD", "3-Clause BSD"), ("ISC", "ISC"), ("Zlib", "zlib")):
+        yield from ((name, f"{opening} the [[{text} License]]") for opening in ("Released under", "Licensed under", "under", "terms of", "under the terms of"))
+    for name in (*named, "MIT", "ISC", "Zlib", "0BSD", "BSD-2-Clause", "BSD-3-Clause", "Unlicense"):
         yield "BSD" if name.startswith("BSD-") else name, f"SPDX-License-Identifier: [[{name}]]"
 
 

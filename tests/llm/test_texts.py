@@ -110,7 +110,7 @@ def test_notices_are_found_in_any_spelling(spark, odd_docs, no_docs):
     texts = ["é x. RELEASED under\nthe mit license!", "Released under the terms of the MIT License.", None, "This work is licensed under the GNU General Public License, version 3."]
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, license int")
     found = {(r.doc_id, r.license): texts[r.doc_id][r.start:r.end] for r in licenses.find_licenses(docs).collect()}
-    assert found == {(0, "MIT"): "RELEASED under\nthe mit license", (3, "GPL-3.0"): texts[3][:-1]}
+    assert found == {(0, "MIT"): "RELEASED under\nthe mit license", (1, "MIT"): "under the terms of the MIT License", (3, "GPL-3.0"): texts[3][:-1]}
     assert licenses.find_licenses(odd_docs).count() == 0 and licenses.find_licenses(no_docs).count() == 0
 
 
@@ -124,6 +124,8 @@ def test_sister_licenses_keep_their_names(spark):
 
 def test_common_licenses_and_short_notices(spark):
     texts = {"Licensed under the MIT License": "MIT", "(c) 2020 X. All rights reserved.": "All rights reserved", "Licensed under CC BY 4.0.": "CC-BY-4.0", "SPDX-License-Identifier: ISC": "ISC",
+             "Released under the BSD 3-Clause License": "BSD", "under the terms of the zlib license": "Zlib", "under the GNU Free Documentation License": "GFDL",
+             "the same terms, under the Artistic License 2.0": "Artistic-2.0",
              "This is free and unencumbered software released into the public domain.": "Unlicense", "under the terms of the Eclipse Public License v2.0": "EPL-2.0",
              "subject to the Mozilla Public License Version 1.1 (the \"License\"); under the Mozilla Public License Version 1.1": "MPL-1.1", "under the CC0 1.0 Universal": "CC0-1.0"}
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
