@@ -106,3 +106,12 @@ def test_fit_start_is_in_utc(spark, sf001, trained):
     from datetime import datetime, timezone
     newest = TJ.runs_table(spark, sf001).agg(F.max(F.unix_timestamp("trained_at"))).first()[0]
     assert 0 <= datetime.now(timezone.utc).timestamp() - newest < 3600
+
+
+def test_a_missing_number_becomes_zero_and_sparse_vectors_stay_sparse(spark):
+    from pyspark.ml.linalg import SparseVector, Vectors
+    from churnwise.operators.preparation import FiniteFeatures
+    rows = [(1, Vectors.sparse(9, {0: float("nan"), 3: 2.0})), (2, Vectors.sparse(9, {3: 2.0})), (3, Vectors.dense([float("nan"), 1.0]))]
+    found = dict(FiniteFeatures().transform(spark.createDataFrame(rows, ["id", "features"])).collect())
+    assert found[1].toArray().tolist() == [0, 0, 0, 2.0, 0, 0, 0, 0, 0] and found[3].toArray().tolist() == [0.0, 1.0]
+    assert isinstance(found[2], SparseVector)
