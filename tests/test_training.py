@@ -3,6 +3,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from churnwise.config import BoostingSettings, ForestSettings, ModelSettings
 from churnwise.plans import model_reports as MR
 from churnwise.plans import scoring as SJ
 from churnwise.plans import training as TJ
@@ -108,6 +109,26 @@ def test_fit_start_is_in_utc(spark, sf001, trained):
     assert 0 <= datetime.now(timezone.utc).timestamp() - newest < 3600
 
 
+def test_trees_leave_out_slots_that_are_hardly_ever_filled(spark, monkeypatch):
+    from pyspark.ml.linalg import Vectors
+    # Slot 0 is filled in one row only, slot 2 says who leaves.
+    rows = [(Vectors.sparse(4, {**({0: 1.0} if i == 0 else {}), 1: float(i % 5 + 1), **({2: 1.0} if i % 2 else {}), 3: 1.0}), float(i % 2))
+            for i in range(200)]
+    train = spark.createDataFrame(rows, ["features", "label"])
+    assert TJ.TR.split_slots(train) == [0, 1, 2, 3]
+    chosen = TJ.TR.split_slots(train, rows_per_filled_row=100)
+    assert chosen == [1, 2, 3]
+    monkeypatch.setattr(TJ.TR, "split_slots", lambda _: chosen)
+    few = ModelSettings(forest=ForestSettings(num_trees=9, max_depth=3), boosting=BoostingSettings(max_iter=3, max_depth=2))
+    for name in ("random_forest", "gbt_classifier"):
+        model = TJ.TR.fit(TJ.estimator(name, few), train)
+        assert model.stages[-1].numFeatures == 3
+        assert TJ.TR.score_pairs(model, train, name).filter("predicted != label").count() == 0
+        slots = [(i, f"column{i}", None) for i in range(4)]
+        top = TJ.TR.top_importances(model, name, slots, spark, 4).filter("rank = 1").first()
+        assert (top.slot, top.source_column) == (2, "column2")
+
+
 def test_a_missing_number_becomes_zero_and_sparse_vectors_stay_sparse(spark):
     from pyspark.ml.linalg import SparseVector, Vectors
     from churnwise.operators.preparation import FiniteFeatures
