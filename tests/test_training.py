@@ -129,6 +129,16 @@ def test_trees_leave_out_slots_that_are_hardly_ever_filled(spark, monkeypatch):
         assert (top.slot, top.source_column) == (2, "column2")
 
 
+def test_forests_keep_the_nodes_of_rows_and_grow_the_same_trees(spark):
+    from pyspark.ml.linalg import Vectors
+    rows = [(Vectors.dense([float(i % 7), float(i % 11), float(i * i % 13)]), float(i % 7 + i % 11 > 8)) for i in range(300)]
+    train = spark.createDataFrame(rows, ["features", "label"]).coalesce(1)
+    forest = TJ.estimator("random_forest", ModelSettings(forest=ForestSettings(num_trees=5, max_depth=4)))
+    assert forest.getCacheNodeIds()
+    walked = forest.copy({forest.cacheNodeIds: False})
+    assert forest.fit(train).toDebugString.split("\n")[1:] == walked.fit(train).toDebugString.split("\n")[1:]
+
+
 def test_a_missing_number_becomes_zero_and_sparse_vectors_stay_sparse(spark):
     from pyspark.ml.linalg import SparseVector, Vectors
     from churnwise.operators.preparation import FiniteFeatures
