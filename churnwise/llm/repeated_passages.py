@@ -31,6 +31,8 @@ WINDOW = 200
 GRAM = 64
 SLACK = 32
 CORE = WINDOW - SLACK + 1
+#: Texts are searched in stretches whose fingerprints fit in a processor's cache.
+BYTES_AT_ONCE = 256 << 10
 SYMBOLS_AT_ONCE = 200_000
 PARTS_PER_ARRAY = 2_000
 _ROW = "id string, key long"
@@ -59,14 +61,14 @@ def _runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
 
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for _, data, offsets in slices(batch.column(0)):
+        for _, data, offsets in slices(batch.column(0), BYTES_AT_ONCE):
             anchor, count = np.unique(_runs(data, offsets)[4].view(np.int64), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(anchor), pa.array(count)], ["anchor", "n"])
 
 
 def _all_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for first, data, offsets in slices(batch.column(2)):
+        for first, data, offsets in slices(batch.column(2), BYTES_AT_ONCE):
             row, start, count, place, anchor, whole = _runs(data, offsets)
             row = pa.array(row + first)
             yield pa.RecordBatch.from_arrays(

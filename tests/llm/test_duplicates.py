@@ -1,4 +1,7 @@
 import random
+from collections import Counter
+
+import pyarrow as pa
 
 from churnwise.llm import block_names, repeated_passages, simhash
 from churnwise.llm.components import connected_components
@@ -56,6 +59,20 @@ def test_suffix_array_is_sorted():
         assert suffix_array(symbols) == sorted(range(len(symbols)), key=lambda i: symbols[i:])
 
 
+def test_anchors_are_counted_in_short_stretches_of_text():
+    chance = random.Random(3)
+    texts = ["".join(chance.choice("abcdef ") for _ in range(2_000)) for _ in range(300)]
+    batch = pa.RecordBatch.from_arrays([pa.array([t.encode() for t in texts + texts[:9]], pa.binary())], ["body"])
+    found, alone = Counter(), Counter()
+    stretches = list(repeated_passages._anchors(iter([batch])))
+    for one in stretches:
+        found.update(dict(zip(*one.to_pydict().values())))
+    for i in range(batch.num_rows):
+        for one in repeated_passages._anchors(iter([batch.slice(i, 1)])):
+            alone.update(dict(zip(*one.to_pydict().values())))
+    assert len(stretches) > 1 and found == alone
+
+
 def test_repeated_passages_match_every_window(spark, odd_docs, no_docs):
     chance = random.Random(9)
     passage = "".join(chance.choice("abcdef ") for _ in range(600))
