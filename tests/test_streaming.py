@@ -119,3 +119,11 @@ def test_a_repeated_batch_changes_nothing(spark, tmp_path):
     for _ in range(2):
         AM.update_monitor(spark, str(tmp_path), AM.known_requests(events), 0)
         assert [(r.n_predictions, r.accuracy) for r in AM.read_monitor(spark, str(tmp_path)).collect()] == [(1, 1.0)]
+
+
+def test_monitor_keeps_its_requests_on_disk(spark, sf001, tmp_path):
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    usual, ck = spark.conf.get(setting), tmp_path / "ck"
+    AM.start_monitor_stream(spark, sf001, str(tmp_path / "mon"), str(ck)).awaitTermination()
+    assert "RocksDBStateStoreProvider" in (ck / "offsets" / "0").read_text()
+    assert spark.conf.get(setting) == usual
