@@ -103,6 +103,19 @@ def test_a_negative_charge_is_fitted_and_scored(spark, sf001, tmp_path):
     assert scores.filter(F.isnan("score") | F.col("score").isNull()).count() == 0
 
 
+def test_training_input_takes_the_class_weight_from_the_stored_features(spark, sf001, monkeypatch):
+    expected = TJ.class_weights(spark, sf001).first()["w_pos"]
+    TJ.read_features(spark, sf001)
+
+    def cleaned_again(*_):
+        raise AssertionError("the export is cleaned a second time")
+
+    monkeypatch.setattr("churnwise.plans.cleaning.cleaned_export", cleaned_again)
+    data = TJ.stored_input(spark, sf001)
+    assert {r[0] for r in data.train.filter("label = 1").select(TJ.TR.WEIGHT).distinct().collect()} == {expected}
+    data.release()
+
+
 def test_fit_start_is_in_utc(spark, sf001, trained):
     from datetime import datetime, timezone
     newest = TJ.runs_table(spark, sf001).agg(F.max(F.unix_timestamp("trained_at"))).first()[0]
