@@ -83,6 +83,11 @@ def test_quick_demo_curve(spark, sf001):
     assert (pts[-1].fpr, pts[-1].tpr) == (1.0, 1.0) and len({r.auc for r in rows}) == 1
 
 
+def test_quick_demo_scores_the_test_customers_once(spark, sf001):
+    # Curve and area come from kept points, so reading the result goes over no stored table again.
+    assert MR.quick_model_demo(spark, sf001).inputFiles() == []
+
+
 def test_holdout_auc_floor(spark, sf01):
     q = {r.model_name: r for r in TJ.train_churn_models(spark, sf01).collect()}
     assert all(r.auc >= 0.75 for r in q.values()), q
