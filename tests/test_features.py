@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from churnwise.operators import encoding as E
 from churnwise.plans import features as FT
+from churnwise.sources import sinks
 from churnwise.sources.schemas import CUSTOMER_EXPORT
 from tests.oracle import assert_same
 
@@ -221,3 +222,15 @@ def test_label_and_weights_match_duckdb(spark, sf01):
     assert_same(FT.encode_label(spark, sf01), sf01, FT.ENCODE_LABEL_SQL)
     assert_same(TJ.class_weights(spark, sf01), sf01, FT.CLASS_WEIGHTS_SQL)
     assert_same(TJ.row_weights(spark, sf01), sf01, FT.ROW_WEIGHTS_SQL)
+
+
+def test_wide_vectors_become_arrays_in_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "SLOTS_PER_TASK", 2000, raising=False)
+    stored = spark.range(64, numPartitions=1).selectExpr(
+        "id", "named_struct('type', 0Y, 'size', 1000, 'indices', array(int(id)), 'values', array(double(id + 1))) AS features")
+    sinks.write_feature_table(stored, str(tmp_path / "wide"), partition_by=())
+    back = sinks.read_feature_table(spark, str(tmp_path / "wide"), ("id", "features"), as_vectors=False)
+    found = back.withColumn("task", F.spark_partition_id()).collect()
+    assert max(sum(r["task"] == task for r in found) for task in range(64)) == 2
+    assert sorted(r["id"] for r in found) == list(range(64))
+    assert all(r["features"] == [float(r["id"] + 1) if i == r["id"] else 0.0 for i in range(1000)] for r in found)
